@@ -128,8 +128,10 @@ def conform(df: DataFrame, schema: T.StructType, clean_markers: bool = True) ->
     for field in schema.fields:
         if field.name in present:
             c = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                c = c.cast(field.dataType)
+            source_type = df.schema[field.name].dataType
+            if source_type != field.dataType:
+                # text from a delimited file: unparseable numbers become null
+                c = c.try_cast(field.dataType) if isinstance(source_type, T.StringType) else c.cast(field.dataType)
             if clean_markers and isinstance(field.dataType, T.StringType):
                 c = unmarked(c)
         else:
@@ -146,6 +148,10 @@ def read_table(
     clean_markers: bool = True,
 ) -> DataFrame:
     """Read one table in a columnar format and bind it to its declared schema."""
+    if fmt == "tsv":
+        from screenlytics.sources.tsv import read_tsv
+
+        return read_tsv(spark, path, schema, clean_markers=clean_markers)
     raw = spark.read.format(fmt).load(path)
     return conform(raw, schema, clean_markers)
 

@@ -7,7 +7,7 @@ credits is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlytics.catalog import Catalog
@@ -347,3 +347,223 @@ SELECT first.nconst, pe.primaryName, first.tconst, first.primaryTitle,
 FROM first JOIN pe ON first.nconst = pe.nconst
 WHERE first.startYear - pe.birthYear < 25
 """
+
+
+def known_for_titles(cat: Catalog) -> DataFrame:
+    """Each person's known-for title ids, by list position, with the title's name and year."""
+    listed = cat.people.select(
+        "nconst", F.posexplode(list_elements("knownForTitles")).alias("__pos", "tconst")
+    ).select("nconst", (F.col("__pos") + 1).cast("int").alias("position"), "tconst")
+    titles = cat.titles.select("tconst", "primaryTitle", "startYear")
+    return listed.join(titles, "tconst", "left").select("nconst", "position", "tconst", "primaryTitle", "startYear")
+
+
+KNOWN_FOR_TITLES_SQL = CLEAN_VIEWS + r"""
+, l AS (SELECT nconst, CAST(generate_subscripts(string_split(knownForTitles, ','), 1) AS INTEGER) AS position,
+               unnest(string_split(knownForTitles, ',')) AS tconst
+        FROM n WHERE knownForTitles IS NOT NULL)
+SELECT l.nconst, l.position, l.tconst, t.primaryTitle, t.startYear FROM l LEFT JOIN t ON l.tconst = t.tconst
+"""
+
+
+def profession_counts(cat: Catalog) -> DataFrame:
+    """People per listed profession; a profession repeated in one list counts once."""
+    rows = cat.people.select(
+        "nconst", F.explode(F.array_distinct(list_elements("primaryProfession"))).alias("profession")
+    )
+    return rows.groupBy("profession").agg(F.count_distinct("nconst").alias("people"))
+
+
+PROFESSION_COUNTS_SQL = CLEAN_VIEWS + r"""
+, l AS (SELECT nconst, unnest(string_split(primaryProfession, ',')) AS profession FROM n WHERE primaryProfession IS NOT NULL)
+SELECT profession, count(DISTINCT nconst) AS people FROM l GROUP BY profession
+"""
+
+
+def person_career_summary(cat: Catalog) -> DataFrame:
+    """Per credited person: credits, distinct titles, active years and categories.
+
+    ``categories`` holds distinct values of a small fixed vocabulary, so the
+    set per person stays small however many credits the person has.
+    """
+    years = cat.titles.select("tconst", "startYear")
+    per_person = (
+        cat.principals.select("tconst", "nconst", "category")
+        .join(years, "tconst", "left")
+        .groupBy("nconst")
+        .agg(
+            F.count(F.lit(1)).alias("credits"),
+            F.count_distinct("tconst").alias("titles"),
+            F.min("startYear").alias("first_year"),
+            F.max("startYear").alias("last_year"),
+            F.array_sort(F.collect_set("category")).alias("categories"),
+        )
+    )
+    return per_person.join(_names(cat), "nconst", "left").select(
+        "nconst", "primaryName", "credits", "titles", "first_year", "last_year", "categories"
+    )
+
+
+PERSON_CAREER_SUMMARY_SQL = CLEAN_VIEWS + r"""
+, per AS (SELECT p.nconst, count(*) AS credits, count(DISTINCT p.tconst) AS titles,
+                 min(t.startYear) AS first_year, max(t.startYear) AS last_year,
+                 list_sort(list(DISTINCT p.category)) AS categories
+          FROM p LEFT JOIN t ON p.tconst = t.tconst GROUP BY p.nconst)
+SELECT per.nconst, n.primaryName, per.credits, per.titles, per.first_year, per.last_year, per.categories
+FROM per LEFT JOIN n ON per.nconst = n.nconst
+"""
+
+
+def performer_ranking_by_votes(cat: Catalog) -> DataFrame:
+    """Dense rank of every performer by total votes over rated movie credits.
+
+    Equal totals share a rank; people whose votes are all null rank last.
+    The rank is computed over distinct totals split into ordered buckets, so
+    no single task sees all performers.
+    """
+    rated_movies = movies(cat).select("tconst").join(with_rating(cat.ratings).select("tconst", "numVotes"), "tconst")
+    per_person = (
+        performer_credits(cat).select("tconst", "nconst")
+        .join(rated_movies, "tconst")
+        .groupBy("nconst")
+        .agg(F.sum("numVotes").cast("long").alias("total_votes"), F.count_distinct("tconst").alias("movies"))
+    )
+    return rank_rows(per_person, "total_votes", dense=True, rank_col="vote_rank").select(
+        "nconst", "total_votes", "movies", "vote_rank"
+    )
+
+
+PERFORMER_RANKING_BY_VOTES_SQL = CLEAN_VIEWS + r"""
+, per AS (SELECT p.nconst, CAST(sum(r.numVotes) AS BIGINT) AS total_votes, count(DISTINCT p.tconst) AS movies
+          FROM p JOIN t ON p.tconst = t.tconst JOIN r ON p.tconst = r.tconst
+          WHERE p.category IN ('actor', 'actress') AND t.titleType = 'movie' GROUP BY p.nconst)
+SELECT nconst, total_votes, movies,
+       CAST(dense_rank() OVER (ORDER BY total_votes DESC NULLS LAST) AS INTEGER) AS vote_rank
+FROM per
+"""
+
+
+def name_key(c: Column) -> Column:
+    """A person name with outer white space removed, inner runs made one space, lower-cased."""
+    collapsed = F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.lower(collapsed)
+
+
+def namesake_groups(cat: Catalog) -> DataFrame:
+    """Normalized person names held by two or more distinct person ids."""
+    keyed = cat.people.where(F.col("primaryName").isNotNull()).select(
+        name_key(F.col("primaryName")).alias("name_key"), "nconst"
+    )
+    groups = keyed.groupBy("name_key").agg(
+        F.count_distinct("nconst").alias("people"),
+        F.array_sort(F.collect_set("nconst")).alias("ids"),
+    )
+    return groups.where(F.col("people") >= 2)
+
+
+NAMESAKE_GROUPS_SQL = CLEAN_VIEWS + r"""
+, k AS (SELECT lower(regexp_replace(regexp_replace(primaryName, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS name_key, nconst
+        FROM n WHERE primaryName IS NOT NULL)
+SELECT name_key, count(DISTINCT nconst) AS people, list_sort(list(DISTINCT nconst)) AS ids
+FROM k GROUP BY name_key HAVING count(DISTINCT nconst) >= 2
+"""
+
+# Credit categories that get their own column in the pivot, in column order.
+PIVOT_CATEGORIES = ("actor", "actress", "self", "director", "writer", "producer")
+
+
+def credit_category_pivot(cat: Catalog) -> DataFrame:
+    """Per person, credit counts in each main category as columns, plus other and total."""
+    cat_col = F.col("category")
+    counts = [F.count(F.when(cat_col == c, F.lit(1))).alias(c) for c in PIVOT_CATEGORIES]
+    other = F.count(F.when(~cat_col.isin(*PIVOT_CATEGORIES) | cat_col.isNull(), F.lit(1))).alias("other")
+    return cat.principals.groupBy("nconst").agg(*counts, other, F.count(F.lit(1)).alias("total"))
+
+
+CREDIT_CATEGORY_PIVOT_SQL = CLEAN_VIEWS + r"""
+SELECT nconst,
+       count(*) FILTER (WHERE category = 'actor') AS actor,
+       count(*) FILTER (WHERE category = 'actress') AS actress,
+       count(*) FILTER (WHERE category = 'self') AS self,
+       count(*) FILTER (WHERE category = 'director') AS director,
+       count(*) FILTER (WHERE category = 'writer') AS writer,
+       count(*) FILTER (WHERE category = 'producer') AS producer,
+       count(*) FILTER (WHERE category IS NULL OR category NOT IN ('actor', 'actress', 'self', 'director', 'writer', 'producer')) AS other,
+       count(*) AS total
+FROM p GROUP BY nconst
+"""
+
+
+def age_at_release(cat: Catalog) -> DataFrame:
+    """Distribution of performers' ages at the start year of their credited movies."""
+    credits = performer_credits(cat).select("nconst", "tconst", "category").distinct()
+    dated = movies(cat).where(F.col("startYear").isNotNull()).select("tconst", "startYear")
+    born = cat.people.where(F.col("birthYear").isNotNull()).select("nconst", "birthYear")
+    aged = credits.join(dated, "tconst").join(born, "nconst").select(
+        "category", "nconst", "tconst", (F.col("startYear") - F.col("birthYear")).cast("int").alias("age")
+    )
+    return aged.distinct().groupBy("category", "age").agg(F.count(F.lit(1)).alias("credits"))
+
+
+AGE_AT_RELEASE_SQL = CLEAN_VIEWS + r"""
+, d AS (SELECT DISTINCT p.category, p.nconst, p.tconst, CAST(t.startYear - n.birthYear AS INTEGER) AS age
+        FROM p JOIN t ON p.tconst = t.tconst JOIN n ON p.nconst = n.nconst
+        WHERE p.category IN ('actor', 'actress') AND t.titleType = 'movie'
+              AND t.startYear IS NOT NULL AND n.birthYear IS NOT NULL)
+SELECT category, age, count(*) AS credits FROM d GROUP BY category, age
+"""
+
+
+def posthumous_credits(cat: Catalog) -> DataFrame:
+    """Credits in titles that started after the credited person's death year."""
+    credits = cat.principals.select("nconst", "tconst", "category").distinct()
+    dated = cat.titles.where(F.col("startYear").isNotNull()).select("tconst", "startYear")
+    dead = cat.people.where(F.col("deathYear").isNotNull()).select("nconst", "deathYear")
+    return (
+        credits.join(dead, "nconst")
+        .join(dated, "tconst")
+        .where(F.col("startYear") > F.col("deathYear"))
+        .select(
+            "nconst", "tconst", "category", "startYear", "deathYear",
+            (F.col("startYear") - F.col("deathYear")).cast("int").alias("years_after"),
+        )
+        .distinct()
+    )
+
+
+POSTHUMOUS_CREDITS_SQL = CLEAN_VIEWS + r"""
+SELECT DISTINCT p.nconst, p.tconst, p.category, t.startYear, n.deathYear,
+       CAST(t.startYear - n.deathYear AS INTEGER) AS years_after
+FROM p JOIN t ON p.tconst = t.tconst JOIN n ON p.nconst = n.nconst
+WHERE t.startYear > n.deathYear
+"""
+
+
+def decade_top_performers(cat: Catalog, top: int = 5) -> DataFrame:
+    """Per decade, performers in the most distinct movies, ties sharing a rank.
+
+    The rank is computed over one row per (decade, movie count), which is small
+    whatever the number of performers, then joined back.
+    """
+    dated = movies(cat).where(F.col("startYear").isNotNull()).select(
+        "tconst", (F.col("startYear") - F.pmod(F.col("startYear"), F.lit(10))).cast("int").alias("decade")
+    )
+    per_person = (
+        performer_credits(cat).select("tconst", "nconst")
+        .join(dated, "tconst")
+        .groupBy("decade", "nconst")
+        .agg(F.count_distinct("tconst").alias("movies"))
+    )
+    ranked = rank_rows(per_person, "movies", partition=["decade"], descending=True)
+    return ranked.where(F.col("rank") <= top).select("decade", "nconst", "movies", "rank")
+
+
+DECADE_TOP_PERFORMERS_SQL = CLEAN_VIEWS + r"""
+, per AS (SELECT t.startYear - (t.startYear % 10) AS decade, p.nconst, count(DISTINCT p.tconst) AS movies
+          FROM p JOIN t ON p.tconst = t.tconst
+          WHERE p.category IN ('actor', 'actress') AND t.titleType = 'movie' AND t.startYear IS NOT NULL
+          GROUP BY 1, 2),
+rk AS (SELECT CAST(decade AS INTEGER) AS decade, nconst, movies,
+              CAST(rank() OVER (PARTITION BY decade ORDER BY movies DESC) AS INTEGER) AS rank FROM per)
+SELECT * FROM rk WHERE rank <= 5
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlytics.catalog import Catalog
-from screenlytics.operators.ranking import top_k_per_group, top_n_global
+from screenlytics.functions.columns import list_elements, mean_from_tenths, rating_tenths
+from screenlytics.operators.ranking import percent_rank_rows, top_k_per_group, top_n_global
 from screenlytics.plans.relations import movies, rate
 from screenlytics.plans.sql_prelude import CLEAN_VIEWS
 
@@ -187,3 +188,136 @@ SELECT startYear, count(*) AS documentary_count
 FROM t WHERE titleType = 'movie' AND contains(genres, 'Documentary') AND startYear BETWEEN 1990 AND 2024
 GROUP BY startYear
 """
+
+
+def _decade(year_col: str = "startYear"):
+    return (F.col(year_col) - F.pmod(F.col(year_col), F.lit(10))).cast("int")
+
+
+def cast_size_distribution(cat: Catalog) -> DataFrame:
+    """Titles per (title type, number of distinct credited performers or selves)."""
+    sizes = (
+        cat.principals.where(F.col("category").isin("actor", "actress", "self"))
+        .select("tconst", "nconst")
+        .join(cat.titles.select("tconst", "titleType"), "tconst")
+        .groupBy("tconst", "titleType")
+        .agg(F.count_distinct("nconst").alias("cast_size"))
+    )
+    return sizes.groupBy("titleType", "cast_size").agg(F.count(F.lit(1)).alias("titles"))
+
+
+CAST_SIZE_DISTRIBUTION_SQL = CLEAN_VIEWS + r"""
+, s AS (SELECT p.tconst, t.titleType, count(DISTINCT p.nconst) AS cast_size
+        FROM p JOIN t ON p.tconst = t.tconst WHERE p.category IN ('actor', 'actress', 'self')
+        GROUP BY p.tconst, t.titleType)
+SELECT titleType, cast_size, count(*) AS titles FROM s GROUP BY titleType, cast_size
+"""
+
+
+def original_title_differences(cat: Catalog) -> DataFrame:
+    """Per title type and decade: titles, and those whose primary and original titles differ."""
+    differs = F.coalesce(F.col("primaryTitle") != F.col("originalTitle"), F.lit(False))
+    return (
+        cat.titles.where(F.col("startYear").isNotNull())
+        .groupBy("titleType", _decade().alias("decade"))
+        .agg(F.count(F.lit(1)).alias("titles"), F.count(F.when(differs, F.lit(1))).alias("differing"))
+    )
+
+
+ORIGINAL_TITLE_DIFFERENCES_SQL = CLEAN_VIEWS + r"""
+SELECT titleType, CAST(startYear - (startYear % 10) AS INTEGER) AS decade, count(*) AS titles,
+       count(*) FILTER (WHERE primaryTitle <> originalTitle) AS differing
+FROM t WHERE startYear IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def decade_type_rollup(cat: Catalog) -> DataFrame:
+    """Title counts and mean ratings per decade and type, with subtotals and a total.
+
+    ``level`` is 0 for (decade, type) rows, 1 for decade subtotals and 2 for the
+    grand total; it comes from the grouping id, so a null type in the data is
+    never mistaken for a subtotal.
+    """
+    dated = (
+        cat.titles.where(F.col("startYear").isNotNull())
+        .select("tconst", "titleType", _decade().alias("decade"))
+        .join(with_rating_tenths(cat), "tconst", "left")
+    )
+    rolled = dated.rollup("decade", "titleType").agg(
+        F.grouping_id().alias("__gid"),
+        F.count(F.lit(1)).alias("titles"),
+        F.count("rating_tenths").alias("rated"),
+        F.sum("rating_tenths").alias("__s"),
+    )
+    level = F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).otherwise(2).cast("int")
+    return rolled.select(
+        level.alias("level"), "decade", "titleType", "titles", "rated",
+        mean_from_tenths("__s", "rated").alias("mean_rating"),
+    )
+
+
+def with_rating_tenths(cat: Catalog) -> DataFrame:
+    return cat.ratings.select("tconst", rating_tenths("averageRating").alias("rating_tenths"))
+
+
+DECADE_TYPE_ROLLUP_SQL = CLEAN_VIEWS + r"""
+, d AS (SELECT CAST(t.startYear - (t.startYear % 10) AS INTEGER) AS decade, t.titleType, r.tenths
+        FROM t LEFT JOIN r ON t.tconst = r.tconst WHERE t.startYear IS NOT NULL)
+SELECT CAST(CASE grouping(decade, titleType) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       decade, titleType, count(*) AS titles, count(tenths) AS rated,
+       CAST(sum(tenths) AS DOUBLE) / (nullif(count(tenths), 0) * 10) AS mean_rating
+FROM d GROUP BY ROLLUP (decade, titleType)
+"""
+
+
+def region_language_reach(cat: Catalog) -> DataFrame:
+    """Titles and alternative-title rows per (region, language)."""
+    return (
+        cat.akas.where(F.col("region").isNotNull() & F.col("language").isNotNull())
+        .groupBy("region", "language")
+        .agg(F.count_distinct("titleId").alias("titles"), F.count(F.lit(1)).alias("aka_rows"))
+    )
+
+
+REGION_LANGUAGE_REACH_SQL = CLEAN_VIEWS + r"""
+SELECT region, language, count(DISTINCT titleId) AS titles, count(*) AS aka_rows
+FROM a WHERE region IS NOT NULL AND language IS NOT NULL GROUP BY region, language
+"""
+
+
+def votes_percentile_within_type(cat: Catalog) -> DataFrame:
+    """Each rated title's vote-count percentile among rated titles of its type."""
+    rated = cat.titles.select("tconst", "titleType").join(
+        cat.ratings.where(F.col("numVotes").isNotNull()).select("tconst", "numVotes"), "tconst"
+    )
+    return percent_rank_rows(rated, "numVotes", ["titleType"]).select(
+        "tconst", "titleType", "numVotes", "percentile"
+    )
+
+
+VOTES_PERCENTILE_WITHIN_TYPE_SQL = CLEAN_VIEWS + r"""
+SELECT t.tconst, t.titleType, r.numVotes,
+       CASE WHEN count(*) OVER (PARTITION BY t.titleType) = 1 THEN 0.0
+            ELSE percent_rank() OVER (PARTITION BY t.titleType ORDER BY r.numVotes) END AS percentile
+FROM t JOIN r ON t.tconst = r.tconst WHERE r.numVotes IS NOT NULL
+"""
+
+
+def writer_director_overlap(cat: Catalog) -> DataFrame:
+    """Titles where one person is both a director and a writer, once per person."""
+    both = cat.crew.select(
+        "tconst",
+        F.explode(F.array_intersect(list_elements("directors"), list_elements("writers"))).alias("nconst"),
+    )
+    return (
+        both.join(cat.titles.select("tconst", "titleType"), "tconst", "left")
+        .select("tconst", "nconst", "titleType")
+        .distinct()
+    )
+
+
+WRITER_DIRECTOR_OVERLAP_SQL = CLEAN_VIEWS + r"""
+, o AS (SELECT tconst, unnest(list_intersect(string_split(directors, ','), string_split(writers, ','))) AS nconst
+        FROM c WHERE directors IS NOT NULL AND writers IS NOT NULL)
+SELECT DISTINCT o.tconst, o.nconst, t.titleType FROM o LEFT JOIN t ON o.tconst = t.tconst
+"""
