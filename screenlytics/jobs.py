@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlytics.catalog import Catalog, load_catalog
 from screenlytics.plans import (
+    approx,
     batch,
     collaborations,
+    feed,
     genres,
+    graphs,
     ingest,
     people,
     profile,
@@ -27,6 +30,10 @@ from screenlytics.plans import (
     titles,
 )
 from screenlytics.session import work_dir
+from screenlytics.streaming import snapshots
+
+# The feed table's file inside a folder of tables.
+FEED_FILE = "rating_snapshots.parquet"
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -142,3 +149,61 @@ def tsv_round_trip(spark: SparkSession, directory: str) -> DataFrame:
 def report_export_batch(spark: SparkSession, directory: str) -> DataFrame:
     """Run every report and write each to its own CSV folder."""
     return batch.export_reports(spark, load_catalog(spark, directory), work_dir(spark, "reports"))
+
+
+# Graphs.
+costar_components = over_catalog(graphs.costar_components)
+costar_distance = over_catalog(graphs.costar_distance)
+costar_pagerank = over_catalog(graphs.costar_pagerank)
+director_writer_reach = over_catalog(graphs.director_writer_reach)
+
+# Approximate statistics.
+approx_yearly_distinct_performers = over_catalog(approx.approx_yearly_distinct_performers)
+approx_vote_quantiles_by_genre = over_catalog(approx.approx_vote_quantiles_by_genre)
+approx_heavy_credit_people = over_catalog(approx.approx_heavy_credit_people)
+
+# The rating snapshot feed, batch views.
+vote_growth_per_title = over_catalog(feed.vote_growth_per_title)
+rating_change_events = over_catalog(feed.rating_change_events)
+snapshot_ratings_reconcile = over_catalog(feed.snapshot_ratings_reconcile)
+
+
+# The rating snapshot feed, streamed in arrival order from the folder's feed file.
+def _stream(job_class: type[snapshots.FeedJob], spark: SparkSession, directory: str) -> DataFrame:
+    job = job_class(spark, work_dir(spark, f"feed/{job_class.name}"))
+    return snapshots.run_to_end(job, directory, pattern=FEED_FILE)
+
+
+def snapshot_latest_upsert(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into a current-ratings table keyed by title; quarantine invalid rows."""
+    return _stream(snapshots.LatestRatings, spark, directory)
+
+
+def snapshot_daily_counts(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into per-day counts of observations, titles and deliveries."""
+    return _stream(snapshots.DailyCounts, spark, directory)
+
+
+def snapshot_dedupe(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into a history holding each observation once."""
+    return _stream(snapshots.ObservationHistory, spark, directory)
+
+
+def late_arrival_audit(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into per-day counts of late deliveries and the longest delay."""
+    return _stream(snapshots.LateArrivals, spark, directory)
+
+
+def hourly_feed_volume_windows(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into sliding one-day arrival windows of deliveries and titles."""
+    return _stream(snapshots.FeedVolumeWindows, spark, directory)
+
+
+def observation_sessions(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed into per-title observation sessions split by week-long gaps."""
+    return _stream(snapshots.ObservationSessions, spark, directory)
+
+
+def snapshot_validation(spark: SparkSession, directory: str) -> DataFrame:
+    """Stream the feed through its schema rules; return the quarantined deliveries."""
+    return _stream(snapshots.FeedValidation, spark, directory)
