@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from screenlytics.catalog import Catalog, MissingTableError
 from screenlytics.plans import collaborations, genres, people, series, titles
-from screenlytics.sources.sinks import write_csv
+from screenlytics.sources.sinks import CSV_READ_OPTIONS, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def export_reports(
             log.warning("report %s failed: %s", name, exc)
             failed.append(name)
     frames = [
-        spark.read.options(header="true").csv(f"{out_dir}/{name}")
+        spark.read.options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}")
         .agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.lit(name).alias("report"), F.lit("written").alias("status"), "rows_written")
         for name in written

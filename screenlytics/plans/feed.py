@@ -104,8 +104,13 @@ FROM rating_snapshots GROUP BY 1
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Per (tconst, snapshot_at): the earliest delivery and the number of deliveries."""
-    first = F.min(F.struct("received_at", "averageRating", "numVotes")).alias("__f")
+    """Per (tconst, snapshot_at): the earliest delivery and the number of deliveries.
+
+    Among deliveries sharing the earliest arrival, one with known votes wins.
+    """
+    first = F.min(
+        F.struct("received_at", "averageRating", F.col("numVotes").isNull().alias("__no_votes"), "numVotes")
+    ).alias("__f")
     return one_decimal(feed).groupBy("tconst", "snapshot_at").agg(first, F.count(F.lit(1)).alias("deliveries")).select(
         "tconst", "snapshot_at",
         F.col("__f.received_at").alias("received_at"),
@@ -121,11 +126,13 @@ def snapshot_dedupe(cat: Catalog) -> DataFrame:
 
 
 SNAPSHOT_DEDUPE_SQL = r"""
-SELECT tconst, snapshot_at, min(received_at) AS received_at,
-       arg_min(r, (received_at, r, numVotes)) AS averageRating,
-       arg_min(numVotes, (received_at, r, numVotes)) AS numVotes, count(*) AS deliveries
-FROM (SELECT *, CAST(CAST(round(CAST(averageRating AS DOUBLE) * 10) AS BIGINT) AS DOUBLE) / 10 AS r FROM rating_snapshots)
-GROUP BY tconst, snapshot_at
+WITH f AS (SELECT *, CAST(CAST(round(CAST(averageRating AS DOUBLE) * 10) AS BIGINT) AS DOUBLE) / 10 AS r
+           FROM rating_snapshots),
+k AS (SELECT *, row_number() OVER (PARTITION BY tconst, snapshot_at
+                                   ORDER BY received_at, r, numVotes IS NULL, numVotes) AS k,
+             count(*) OVER (PARTITION BY tconst, snapshot_at) AS deliveries
+      FROM f)
+SELECT tconst, snapshot_at, received_at, r AS averageRating, numVotes, deliveries FROM k WHERE k = 1
 """
 
 

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV options that keep text exactly as it is: no trimming of outer spaces.
+# Standard CSV (quotes doubled inside quoted fields, as RFC 4180 has it) that
+# keeps text exactly as it is: no trimming of outer spaces.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "false", "mode": "PERMISSIVE"}
 
 
 def jsonify_complex(df: DataFrame) -> DataFrame:
@@ -45,4 +49,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def count_csv_rows(spark, path: str) -> int:
     """Rows in a CSV folder written by :func:`write_csv` (headers excluded)."""
-    return spark.read.options(header="true").csv(path).count()
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
