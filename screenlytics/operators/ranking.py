@@ -10,6 +10,8 @@ None of them moves all rows of a group, or of the whole table, into one task:
 * ``rank_rows`` ranks on distinct score values, not rows. Scores are first
   counted per value; the ranked table of distinct values is then split into
   ordered buckets whose offsets come from a table with one row per bucket.
+  A global ranking saves its input with a reliable checkpoint first, because
+  the bucket boundaries and the ranking each need a pass over it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenlytics.session import checkpoint_dir
+
 _N = "__n"
 _BUCKET = "__bucket"
 _BEFORE = "__before"
@@ -98,6 +102,12 @@ def rank_rows(
     """
     spark = df.sparkSession
     keys = list(partition)
+    if not keys:
+        # the bucket boundaries need one pass over the scores before the
+        # ranking pass; save the input once so the second pass reads it back
+        # instead of recomputing everything upstream
+        checkpoint_dir(spark)
+        df = df.checkpoint()
     counts = df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias(_N))
     s = F.col(score)
     order = s.desc_nulls_last() if descending else s.asc_nulls_last()
