@@ -8,10 +8,8 @@ None of them moves all rows of a group, or of the whole table, into one task:
 * ``first_per_group`` is an aggregate (``min`` of a struct), so it combines
   map-side like a sum.
 * ``rank_rows`` ranks on distinct score values, not rows. Scores are first
-  counted per value; the ranked table of distinct values is then split into
-  ordered buckets whose offsets come from a table with one row per bucket.
-  A global ranking saves its input with a reliable checkpoint first, because
-  the bucket boundaries and the ranking each need a pass over it.
+  counted per value; the table of distinct values is then split into ordered
+  score ranges whose offsets come from a table with one row per range.
 """
 
 from __future__ import annotations
@@ -96,16 +94,24 @@ def rank_rows(
     """Add ``rank_col``: 1 + rows (or distinct values, if ``dense``) ranked before.
 
     Rows with equal scores share a rank. A null score ranks after every non-null
-    score of its partition. With no ``partition`` the ranking is global and the
-    distinct scores are split into ``buckets`` ordered ranges (default: the
-    session's shuffle partitions), so no task holds more than a slice of them.
+    score of its partition.
+
+    The ranking runs on distinct (partition, score) values with their row
+    counts, never on the rows. Those values are further cut into ``buckets``
+    ordered score ranges (default: the session's shuffle partitions), with
+    boundaries from approximate quantiles; each (partition, range) is ranked by
+    its own task, and a table with one row per (partition, range) supplies the
+    offsets. So no task holds more than a slice of a partition's values,
+    however many rows share a partition. Pass ``buckets=1`` when the number of
+    distinct scores per partition is known to be small.
     """
     spark = df.sparkSession
     keys = list(partition)
-    if not keys:
-        # the bucket boundaries need one pass over the scores before the
-        # ranking pass; save the input once so the second pass reads it back
-        # instead of recomputing everything upstream
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets > 1:
+        # the bucket boundaries and the ranking each need a pass over the
+        # input; save it once so the second pass does not recompute upstream
         checkpoint_dir(spark)
         df = df.checkpoint()
     counts = df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias(_N))
@@ -113,37 +119,31 @@ def rank_rows(
     order = s.desc_nulls_last() if descending else s.asc_nulls_last()
     weight = F.lit(1) if dense else F.col(_N)
 
-    if keys:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn(_BEFORE, F.coalesce(F.sum(weight).over(w), F.lit(0)))
+    bounds = _bucket_bounds(counts, score, buckets)
+    if bounds:
+        arr = F.array(*[F.lit(b) for b in bounds])
+        inside = F.size(F.filter(arr, (lambda b: b > s) if descending else (lambda b: b < s)))
     else:
-        if buckets is None:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        bounds = _bucket_bounds(counts, score, buckets)
-        arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{counts.schema[score].dataType.simpleString()}>")
-        if descending:
-            inside = F.size(F.filter(arr, lambda b: b > s))
-        else:
-            inside = F.size(F.filter(arr, lambda b: b < s))
-        bucket = F.when(s.isNull(), F.lit(len(bounds) + 1)).otherwise(inside)
-        counts = counts.withColumn(_BUCKET, bucket)
-        # one row per bucket: at most len(bounds) + 2 rows
-        per_bucket = counts.groupBy(_BUCKET).agg(F.sum(weight).alias("__bucket_rows"))
-        offsets = per_bucket.select(
-            _BUCKET,
-            F.coalesce(
-                F.sum("__bucket_rows").over(
-                    Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ).alias("__offset"),
-        )
-        w = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = (
-            counts.withColumn("__in_bucket", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-            .join(F.broadcast(offsets), _BUCKET)
-            .withColumn(_BEFORE, F.col("__offset") + F.col("__in_bucket"))
-        )
+        inside = F.lit(0)
+    counts = counts.withColumn(_BUCKET, F.when(s.isNull(), F.lit(len(bounds) + 1)).otherwise(inside))
+    # one row per (partition, bucket): at most len(bounds) + 2 rows per partition
+    per_bucket = counts.groupBy(*keys, _BUCKET).agg(F.sum(weight).alias("__bucket_rows"))
+    offsets = per_bucket.select(
+        *keys,
+        _BUCKET,
+        F.coalesce(
+            F.sum("__bucket_rows").over(
+                Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("__offset"),
+    )
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (
+        counts.withColumn("__in_bucket", F.coalesce(F.sum(weight).over(w), F.lit(0)))
+        .join(offsets, [*keys, _BUCKET])
+        .withColumn(_BEFORE, F.col("__offset") + F.col("__in_bucket"))
+    )
 
     # distinct names on the ranked side: it shares column lineage with df
     ranked = ranked.select(
@@ -151,7 +151,7 @@ def rank_rows(
         F.col(score).alias("__score"),
         (F.col(_BEFORE) + 1).cast("int").alias(rank_col),
     )
-    cond = [F.col(k) == F.col(f"__k{i}") for i, k in enumerate(keys)]
+    cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
     cond.append(F.col(score).eqNullSafe(F.col("__score")))
     joined = df.join(ranked, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns], F.col(rank_col))

@@ -554,7 +554,9 @@ def decade_top_performers(cat: Catalog, top: int = 5) -> DataFrame:
         .groupBy("decade", "nconst")
         .agg(F.count_distinct("tconst").alias("movies"))
     )
-    ranked = rank_rows(per_person, "movies", partition=["decade"], descending=True)
+    # distinct movie counts in a decade number at most about sqrt(2 x credits),
+    # so one range per decade is enough
+    ranked = rank_rows(per_person, "movies", partition=["decade"], descending=True, buckets=1)
     return ranked.where(F.col("rank") <= top).select("decade", "nconst", "movies", "rank")
 
 

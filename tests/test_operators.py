@@ -115,3 +115,16 @@ def test_long_chain_converges(spark):
     comps = connected_components(nodes, edges)
     assert comps.select("component").distinct().collect()[0][0] == "n000"
     assert comps.count() == 121
+
+
+@pytest.mark.parametrize("dense", [False, True])
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_partitioned_rank_matches_brute_force(spark, dense, buckets):
+    rng = random.Random(19)
+    rows = [(i, rng.choice("abc"), rng.choice([None, 1, 2, 2, 3, 5, 8, 8, 13])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, k string, v int")
+    got = dict(rank_rows(df, "v", ["k"], dense=dense, buckets=buckets).select("id", "rank").collect())
+    for key in "abc":
+        members = [r for r in rows if r[1] == key]
+        expected = brute_rank([r[2] for r in members], dense)
+        assert [got[r[0]] for r in members] == expected
