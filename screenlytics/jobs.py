@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenlytics.catalog import Catalog, load_catalog
 from screenlytics.plans import (
     approx,
+    basics,
     batch,
     collaborations,
     feed,
@@ -207,3 +208,53 @@ def observation_sessions(spark: SparkSession, directory: str) -> DataFrame:
 def snapshot_validation(spark: SparkSession, directory: str) -> DataFrame:
     """Stream the feed through its schema rules; return the quarantined deliveries."""
     return _stream(snapshots.FeedValidation, spark, directory)
+
+
+# Building blocks, one small catalog question each.
+project_columns = over_catalog(basics.project_columns)
+filter_compare = over_catalog(basics.filter_compare)
+filter_range = over_catalog(basics.filter_range)
+filter_in_list = over_catalog(basics.filter_in_list)
+filter_present = over_catalog(basics.filter_present)
+filter_contains = over_catalog(basics.filter_contains)
+project_by_type = over_catalog(basics.project_by_type)
+join_inner_using = over_catalog(basics.join_inner_using)
+join_inner_on = over_catalog(basics.join_inner_on)
+join_left_lookup = over_catalog(basics.join_left_lookup)
+join_pair_labels = over_catalog(basics.join_pair_labels)
+join_key_filter = over_catalog(basics.join_key_filter)
+agg_count = over_catalog(basics.agg_count)
+agg_count_distinct = over_catalog(basics.agg_count_distinct)
+agg_mean = over_catalog(basics.agg_mean)
+agg_weighted_mean = over_catalog(basics.agg_weighted_mean)
+agg_rows_at_min = over_catalog(basics.agg_rows_at_min)
+agg_first_seen_cohorts = over_catalog(basics.agg_first_seen_cohorts)
+agg_collect_list = over_catalog(basics.agg_collect_list)
+agg_having = over_catalog(basics.agg_having)
+window_top_k_per_group = over_catalog(basics.window_top_k_per_group)
+window_top_n_global = over_catalog(basics.window_top_n_global)
+window_rank_global = over_catalog(basics.window_rank_global)
+window_first_per_group = over_catalog(basics.window_first_per_group)
+sort_multi_key = over_catalog(basics.sort_multi_key)
+sort_top_k = over_catalog(basics.sort_top_k)
+explode_delimited = over_catalog(basics.explode_delimited)
+explode_cross_lists = over_catalog(basics.explode_cross_lists)
+array_sort_size_item = over_catalog(basics.array_sort_size_item)
+derive_arithmetic = over_catalog(basics.derive_arithmetic)
+round_half_up = over_catalog(basics.round_half_up)
+array_pair_combinations = over_catalog(basics.array_pair_combinations)
+
+
+def scan_typed_tsv(spark: SparkSession, directory: str) -> DataFrame:
+    """Write titles in the source's text format and read them back with the declared schema."""
+    return basics.scan_typed_tsv(spark, directory, work_dir(spark, "scan"))
+
+
+def load_catalog_summary(spark: SparkSession, directory: str) -> DataFrame:
+    """Which catalog tables a folder holds, and their column counts."""
+    return basics.load_catalog_summary(spark, directory)
+
+
+def sink_csv(spark: SparkSession, directory: str) -> DataFrame:
+    """Write a report with a list column as CSV and read it back."""
+    return basics.sink_csv(spark, load_catalog(spark, directory), work_dir(spark, "csv"))
