@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -59,23 +60,30 @@ def export_reports(
     cat: Catalog,
     out_dir: str,
     reports: Mapping[str, Callable[[Catalog], DataFrame]] = REPORTS,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Compute each report and write it as CSV with a header to ``out_dir/<report>``.
 
-    A report that fails (for example because its table is missing) is recorded
-    as 'failed' and the others still run. Each folder is replaced as a whole,
-    so rerunning after a stop leaves every folder complete. Returns one row per
-    report with the rows found in its folder.
+    Up to ``parallelism`` reports are submitted at once from driver threads, so
+    the cluster works on one report's large stages while another finishes its
+    small ones. A report that fails (for example because its table is missing)
+    is recorded as 'failed' and the others still run. Each folder is replaced
+    as a whole, so rerunning after a stop leaves every folder complete. Returns
+    one row per report with the rows found in its folder.
     """
-    written: list[str] = []
-    failed: list[str] = []
-    for name, report in reports.items():
+
+    def run(name: str) -> bool:
         try:
-            write_csv(report(cat), f"{out_dir}/{name}")
-            written.append(name)
+            write_csv(reports[name](cat), f"{out_dir}/{name}")
+            return True
         except (MissingTableError, PySparkException) as exc:
             log.warning("report %s failed: %s", name, exc)
-            failed.append(name)
+            return False
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcome = dict(zip(reports, pool.map(run, list(reports))))
+    written = [name for name in reports if outcome[name]]
+    failed = [name for name in reports if not outcome[name]]
     frames = [
         spark.read.options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}")
         .agg(F.count(F.lit(1)).alias("rows_written"))
