@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +47,14 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
 
 
-def table_violations(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, rule, violations) for every rule that applies to the table."""
+def table_violations(df: DataFrame, table: str, groups: DataFrame | None = None) -> DataFrame:
+    """(table_name, rule, violations) for every rule that applies to the table.
+
+    ``groups`` may pass the table's distinct rows with their copies, when the
+    caller has them already.
+    """
     keys = KEYS[table]
-    groups = _distinct_rows(df)
+    groups = _distinct_rows(df) if groups is None else groups
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys[:1]])
     all_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     n = F.col(_N)
@@ -77,7 +82,7 @@ def catalog_quality_audit(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:
     return _union([table_violations(cat[t], t) for t in tables if t in cat])
 
 
-def quarantine_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_table(df: DataFrame, table: str, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a table into clean rows and quarantined rows tagged with their rule.
 
     Copies of a row beyond the first go to 'repeated_row'; among distinct rows
@@ -87,20 +92,18 @@ def quarantine_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """
     keys = list(KEYS[table])
     cols = df.columns
-    groups = _distinct_rows(df)
+    groups = _distinct_rows(df) if groups is None else groups
     copies = groups.where(F.col(_N) > 1).select(
         *cols, F.explode(F.sequence(F.lit(2), F.col(_N))).alias("__copy")
     ).select(*cols, F.lit("repeated_row").alias("rule"))
 
     keyed = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     others = [c for c in cols if c not in keys]
-    chosen = keyed.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("__first"))
-    chosen = chosen.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in others]).withColumn("__chosen", F.lit(True))
-    marked = keyed.join(
-        chosen.select(*[F.col(c).alias(f"__c_{c}") for c in cols], "__chosen"),
-        [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in cols],
-        "left",
-    ).select(*cols, F.coalesce("__chosen", F.lit(False)).alias("__chosen"))
+    # the smallest distinct row of each key is kept; a join on the key alone
+    # (one chosen row per key) marks it, comparing the rest as one struct
+    row = F.struct(*[F.col(c) for c in others])
+    chosen = keyed.groupBy(*keys).agg(F.min(row).alias("__first"))
+    marked = keyed.join(chosen, keys).select(*cols, row.eqNullSafe(F.col("__first")).alias("__chosen"))
     repeated_key = marked.where(~F.col("__chosen")).select(*cols, F.lit("repeated_key").alias("rule"))
     candidates = marked.where(F.col("__chosen")).select(*cols)
     null_key = groups.where(F.col(keys[0]).isNull()).select(*cols)
@@ -121,15 +124,24 @@ def quarantine_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 def write_quarantined_catalog(cat: Catalog, out_dir: str, tables=CATALOG_TABLES) -> DataFrame:
     """Write clean rows to ``out_dir/clean/<table>`` and rejects to ``out_dir/quarantine/<table>``.
 
-    Returns the audit counts. Each table folder is replaced as a whole.
+    Returns the audit counts. Each table folder is replaced as a whole. A
+    table's distinct rows are computed once and kept for its two writes and
+    its counts; the counts (a few rows per table) are kept as a small table.
     """
+    spark = next(iter(cat.values())).sparkSession
+    counts = []
     for t in tables:
         if t not in cat:
             continue
-        clean, rejected = quarantine_table(cat[t], t)
-        write_table(clean, f"{out_dir}/clean/{t}")
-        write_table(rejected, f"{out_dir}/quarantine/{t}")
-    return catalog_quality_audit(cat, tables)
+        groups = _distinct_rows(cat[t]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean, rejected = quarantine_table(cat[t], t, groups)
+            write_table(clean, f"{out_dir}/clean/{t}")
+            write_table(rejected, f"{out_dir}/quarantine/{t}")
+            counts += [tuple(r) for r in table_violations(cat[t], t, groups).collect()]
+        finally:
+            groups.unpersist()
+    return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
 def dedupe_repeated_rows(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:
