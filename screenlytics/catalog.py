@@ -160,6 +160,64 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(directory, f"{name}.{fmt}")
 
 
+class LazyCatalog(Catalog):
+    """A catalog over a folder that opens each table the first time it is used.
+
+    A report that reads two tables opens two files, not the whole folder. A
+    table that is not there raises :class:`MissingTableError` when used and is
+    listed in ``missing``.
+    """
+
+    def __init__(self, spark: SparkSession, directory: str, names: Iterable[str], fmt: str, clean_markers: bool):
+        super().__init__({})
+        self._spark = spark
+        self._directory = directory
+        self._names = tuple(names)
+        self._fmt = fmt
+        self._clean = clean_markers
+        self._absent: set[str] = set()
+
+    def _load(self, name: str) -> DataFrame | None:
+        if name in self._tables:
+            return self._tables[name]
+        if name not in self._names or name in self._absent:
+            return None
+        try:
+            df = read_table(self._spark, table_path(self._directory, name, self._fmt), SCHEMAS[name], self._fmt, self._clean)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                self._absent.add(name)
+                return None
+            raise
+        self._tables[name] = df
+        return df
+
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self._load(name)
+        if df is None:
+            raise MissingTableError(name)
+        return df
+
+    def __iter__(self) -> Iterator[str]:
+        return iter([n for n in self._names if self._load(n) is not None])
+
+    def __len__(self) -> int:
+        return len(list(iter(self)))
+
+    @property
+    def missing(self) -> tuple[str, ...]:
+        return tuple(n for n in self._names if self._load(n) is None)
+
+    @missing.setter
+    def missing(self, value) -> None:
+        pass
+
+    def with_tables(self, **tables: DataFrame) -> Catalog:
+        merged = {n: self[n] for n in self}
+        merged.update(tables)
+        return Catalog(merged, [m for m in self.missing if m not in tables])
+
+
 def load_catalog(
     spark: SparkSession,
     directory: str,
@@ -167,21 +225,9 @@ def load_catalog(
     fmt: str = "parquet",
     clean_markers: bool = True,
 ) -> Catalog:
-    """Load the named tables from ``directory/<name>.<fmt>``.
+    """The named tables of ``directory/<name>.<fmt>``, each opened on first use.
 
-    A missing table is recorded in ``Catalog.missing`` and skipped; only the
-    reports that need it fail. Works on any file system Spark can read.
+    A missing table is listed in ``Catalog.missing``; only the reports that
+    need it fail. Works on any file system Spark can read.
     """
-    loaded: dict[str, DataFrame] = {}
-    missing: list[str] = []
-    for name in tables:
-        try:
-            loaded[name] = read_table(
-                spark, table_path(directory, name, fmt), SCHEMAS[name], fmt, clean_markers
-            )
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                missing.append(name)
-            else:
-                raise
-    return Catalog(loaded, missing)
+    return LazyCatalog(spark, directory, tables, fmt, clean_markers)

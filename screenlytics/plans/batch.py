@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 
 from screenlytics.catalog import Catalog, MissingTableError
 from screenlytics.plans import collaborations, genres, people, series, titles
+from screenlytics.session import in_parallel
 from screenlytics.sources.sinks import CSV_READ_OPTIONS, write_csv
 
 log = logging.getLogger(__name__)
@@ -80,8 +80,7 @@ def export_reports(
             log.warning("report %s failed: %s", name, exc)
             return False
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcome = dict(zip(reports, pool.map(run, list(reports))))
+    outcome = dict(zip(reports, in_parallel(run, list(reports), parallelism)))
     written = [name for name in reports if outcome[name]]
     failed = [name for name in reports if not outcome[name]]
     frames = [

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from screenlytics.catalog import CATALOG_TABLES, SCHEMAS, conform, load_catalog, table_path
 from screenlytics.functions.columns import NULL_MARKER
+from screenlytics.session import in_parallel
 from screenlytics.sources.sinks import write_table
 from screenlytics.sources.tsv import LOSSLESS_TSV_OPTIONS, read_tsv, write_tsv
 
@@ -66,13 +67,15 @@ def ingest_catalog(
     raw = load_catalog(spark, source_dir, tables, fmt, clean_markers=False)
     for name in raw.missing:
         log.warning("table %s not found under %s; skipped", name, source_dir)
+    present = [name for name in tables if name in raw]
+    in_parallel(
+        lambda name: write_table(conform(raw[name], SCHEMAS[name], clean_markers=True), table_path(out_dir, name, "parquet")),
+        present,
+    )
     frames = []
-    for name in tables:
-        if name not in raw:
-            continue
+    for name in present:
         df = raw[name]
         target = table_path(out_dir, name, "parquet")
-        write_table(conform(df, SCHEMAS[name], clean_markers=True), target)
         counts = named_counts(
             rows_read=df.agg(F.count(F.lit(1))),
             null_marks=df.agg(F.sum(_marker_count(df))),
@@ -91,13 +94,12 @@ def tsv_round_trip(spark: SparkSession, source_dir: str, out_dir: str, tables=CA
     other, matching as multisets (``exceptAll`` both ways).
     """
     cat = load_catalog(spark, source_dir, tables)
+    present = [name for name in tables if name in cat]
+    in_parallel(lambda name: write_tsv(cat[name], f"{out_dir}/{name}.tsv"), present)
     frames = []
-    for name in tables:
-        if name not in cat:
-            continue
+    for name in present:
         original = cat[name]
         path = f"{out_dir}/{name}.tsv"
-        write_tsv(original, path)
         back = read_tsv(spark, path, SCHEMAS[name], options=LOSSLESS_TSV_OPTIONS)
         merged = named_counts(
             rows_in=original.agg(F.count(F.lit(1))),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from screenlytics.catalog import CATALOG_TABLES, KEYS, Catalog
 from screenlytics.functions.columns import list_elements
 from screenlytics.plans.sql_prelude import CLEAN_VIEWS
+from screenlytics.session import in_parallel
 from screenlytics.sources.sinks import write_table
 
 _N = "__copies"
@@ -128,19 +129,20 @@ def write_quarantined_catalog(cat: Catalog, out_dir: str, tables=CATALOG_TABLES)
     table's distinct rows are computed once and kept for its two writes and
     its counts; the counts (a few rows per table) are kept as a small table.
     """
-    spark = next(iter(cat.values())).sparkSession
-    counts = []
-    for t in tables:
-        if t not in cat:
-            continue
+    present = [t for t in tables if t in cat]
+    spark = cat[present[0]].sparkSession
+
+    def one(t: str) -> list[tuple]:
         groups = _distinct_rows(cat[t]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean, rejected = quarantine_table(cat[t], t, groups)
             write_table(clean, f"{out_dir}/clean/{t}")
             write_table(rejected, f"{out_dir}/quarantine/{t}")
-            counts += [tuple(r) for r in table_violations(cat[t], t, groups).collect()]
+            return [tuple(r) for r in table_violations(cat[t], t, groups).collect()]
         finally:
             groups.unpersist()
+
+    counts = [row for rows in in_parallel(one, present) for row in rows]
     return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
@@ -165,9 +167,8 @@ def dedupe_repeated_rows(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:
 
 def write_deduplicated_catalog(cat: Catalog, out_dir: str, tables=CATALOG_TABLES) -> DataFrame:
     """Write each table without repeated rows to ``out_dir/<table>``; return the counts."""
-    for t in tables:
-        if t in cat:
-            write_table(cat[t].dropDuplicates(), f"{out_dir}/{t}")
+    present = [t for t in tables if t in cat]
+    in_parallel(lambda t: write_table(cat[t].dropDuplicates(), f"{out_dir}/{t}"), present)
     return dedupe_repeated_rows(cat, tables)
 
 

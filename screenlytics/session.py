@@ -11,10 +11,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def in_parallel(fn: Callable[[T], R], items: Iterable[T], parallelism: int = 4) -> list[R]:
+    """Run ``fn`` over independent items from a few driver threads, in order.
+
+    Each call submits its own Spark jobs; running several at once lets the
+    cluster overlap one job's small final stages with another's large ones.
+    """
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
+
+
 class CheckpointDirMissing(RuntimeError):
     pass
 
