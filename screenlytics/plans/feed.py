@@ -184,7 +184,7 @@ WITH s AS (SELECT tconst, received_at,
                   to_timestamp(floor(epoch(received_at) / 21600) * 21600) AS last_start FROM rating_snapshots),
 w AS (SELECT tconst, last_start - to_seconds(21600 * k) AS window_start
       FROM s, range(0, 4) AS r(k))
-SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS deliveries,
+SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS deliveries,
        count(DISTINCT tconst) AS titles
 FROM w GROUP BY window_start
 """

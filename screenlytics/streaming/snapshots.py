@@ -301,7 +301,8 @@ class FeedVolumeWindows(FeedJob):
             .unionByName(increments)
             .groupBy("window_start")
             .agg(F.sum("deliveries").cast("long").alias("deliveries"), F.sum("titles").cast("long").alias("titles"))
-            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
+            # a fixed 24 hours, whatever the session time zone's calendar says
+            .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(86_400_000_000)))
         )
         self.volumes.write(merged, batch_id)
 

@@ -86,3 +86,20 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, tmp_path, job_class)
     once = job.result().collect()
     job._process(second, 1)
     assert not diff_rows(job.result().collect(), once)
+
+
+def test_windows_and_days_do_not_depend_on_the_session_time_zone(spark, sf0001, tmp_path):
+    from screenlytics.testing import duckdb_query
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job_class, sql in ((S.FeedVolumeWindows, feed.HOURLY_FEED_VOLUME_WINDOWS_SQL),
+                               (S.DailyCounts, feed.SNAPSHOT_DAILY_COUNTS_SQL)):
+            job = job_class(spark, str(tmp_path / job_class.name))
+            got = S.run_to_end(job, sf0001, pattern="rating_snapshots.parquet")
+            columns, expected = duckdb_query(sf0001, sql)
+            problem = diff_rows(got.select(*columns).collect(), expected)
+            assert not problem, problem
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
