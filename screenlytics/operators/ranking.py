@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenlytics.session import checkpoint_dir
-
 _N = "__n"
 _BUCKET = "__bucket"
 _BEFORE = "__before"
@@ -69,17 +67,16 @@ def first_per_group(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values])
 
 
-def _bucket_bounds(distinct_scores: DataFrame, score: str, buckets: int) -> list:
-    """Approximate quantiles of the distinct scores, used as bucket boundaries.
+def _bucket_bounds(distinct_scores: DataFrame, score: str, buckets: int) -> Column:
+    """Approximate quantiles of the distinct scores, as a lazy scalar subquery.
 
-    The list holds at most ``buckets - 1`` numbers, so it is bounded whatever the
-    data size.
+    An array of at most ``buckets - 1`` numbers, so bounded whatever the data
+    size; computed once per query run and shared by every use in the plan.
     """
-    if buckets <= 1:
-        return []
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct_scores.where(F.col(score).isNotNull()).approxQuantile(score, probs, 0.001)
-    return sorted(set(bounds))
+    bounds = distinct_scores.agg(F.percentile_approx(score, probs, 10_000)).scalar()
+    element = distinct_scores.schema[score].dataType.simpleString()
+    return F.coalesce(bounds, F.array().cast(f"array<{element}>"))
 
 
 def rank_rows(
@@ -99,7 +96,8 @@ def rank_rows(
     The ranking runs on distinct (partition, score) values with their row
     counts, never on the rows. Those values are further cut into ``buckets``
     ordered score ranges (default: the session's shuffle partitions), with
-    boundaries from approximate quantiles; each (partition, range) is ranked by
+    boundaries from approximate quantiles computed in the same plan as a scalar
+    subquery; each (partition, range) is ranked by
     its own task, and a table with one row per (partition, range) supplies the
     offsets. So no task holds more than a slice of a partition's values,
     however many rows share a partition. Pass ``buckets=1`` when the number of
@@ -109,24 +107,21 @@ def rank_rows(
     keys = list(partition)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if buckets > 1:
-        # the bucket boundaries and the ranking each need a pass over the
-        # input; save it once so the second pass does not recompute upstream
-        checkpoint_dir(spark)
-        df = df.checkpoint()
     counts = df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias(_N))
     s = F.col(score)
     order = s.desc_nulls_last() if descending else s.asc_nulls_last()
     weight = F.lit(1) if dense else F.col(_N)
 
-    bounds = _bucket_bounds(counts, score, buckets)
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        inside = F.size(F.filter(arr, (lambda b: b > s) if descending else (lambda b: b < s)))
+    if buckets > 1:
+        # the score's place among the distinct boundaries: inserted into their
+        # sorted set, its 1-based position is 1 + the boundaries below it
+        merged = F.sort_array(F.array_union(_bucket_bounds(counts, score, buckets), F.array(s)))
+        below = F.array_position(merged, s) - 1
+        inside = (F.size(merged) - 1 - below) if descending else below
     else:
         inside = F.lit(0)
-    counts = counts.withColumn(_BUCKET, F.when(s.isNull(), F.lit(len(bounds) + 1)).otherwise(inside))
-    # one row per (partition, bucket): at most len(bounds) + 2 rows per partition
+    counts = counts.withColumn(_BUCKET, F.when(s.isNull(), F.lit(buckets + 1)).otherwise(inside))
+    # one row per (partition, bucket): at most buckets + 1 rows per partition
     per_bucket = counts.groupBy(*keys, _BUCKET).agg(F.sum(weight).alias("__bucket_rows"))
     offsets = per_bucket.select(
         *keys,
