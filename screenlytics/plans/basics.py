@@ -239,12 +239,19 @@ SELECT first_year, count(*) AS people FROM f GROUP BY first_year
 
 
 def agg_collect_list(cat: Catalog) -> DataFrame:
-    """Per title, the sorted list of its alternative-title regions (repeats kept, nulls dropped)."""
-    return cat.akas.groupBy("titleId").agg(F.array_sort(F.collect_list("region")).alias("regions"))
+    """Per crew row with writers, the sorted names of its writers (repeats kept, unknown ids dropped).
+
+    Each list holds at most the elements of one crew row's list.
+    """
+    listed = explode_list(cat.crew.select("tconst", "writers"), "writers", "nconst")
+    named = listed.join(cat.people.select("nconst", "primaryName"), "nconst", "left")
+    return named.groupBy("tconst").agg(F.array_sort(F.collect_list("primaryName")).alias("writer_names"))
 
 
 AGG_COLLECT_LIST_SQL = CLEAN_VIEWS + """
-SELECT titleId, coalesce(list_sort(list(region) FILTER (WHERE region IS NOT NULL)), []) AS regions FROM a GROUP BY titleId
+, l AS (SELECT tconst, unnest(string_split(writers, ',')) AS nconst FROM c WHERE writers IS NOT NULL)
+SELECT l.tconst, coalesce(list_sort(list(n.primaryName) FILTER (WHERE n.primaryName IS NOT NULL)), []) AS writer_names
+FROM l LEFT JOIN n ON l.nconst = n.nconst GROUP BY l.tconst
 """
 
 
