@@ -64,6 +64,7 @@ decade_type_rollup = over_catalog(titles.decade_type_rollup)
 region_language_reach = over_catalog(titles.region_language_reach)
 votes_percentile_within_type = over_catalog(titles.votes_percentile_within_type)
 writer_director_overlap = over_catalog(titles.writer_director_overlap)
+title_language_coverage = over_catalog(titles.title_language_coverage)
 
 # Careers.
 performer_weighted_ranking = over_catalog(people.performer_weighted_ranking)
@@ -105,6 +106,7 @@ series_season_summary = over_catalog(series.series_season_summary)
 season_rating_change = over_catalog(series.season_rating_change)
 episode_numbering_audit = over_catalog(series.episode_numbering_audit)
 series_lifespan = over_catalog(series.series_lifespan)
+series_crew_continuity = over_catalog(series.series_crew_continuity)
 
 # Shared relations, materialized.
 rated_titles = over_catalog(relations.rated_titles)

@@ -210,3 +210,48 @@ SELECT t.tconst, t.titleType, t.primaryTitle, coalesce(pe.seasons, 0) AS seasons
 FROM t LEFT JOIN pe ON t.tconst = pe.parentTconst
 WHERE t.titleType IN ('tvSeries', 'tvMiniSeries')
 """
+
+
+def series_crew_continuity(cat: Catalog) -> DataFrame:
+    """Per TV series, its own directors, its episodes' directors, and how many are both.
+
+    A series with no listed director on either side has no row. Director ids are reduced to distinct (series, id) on each side before they
+    are matched, so a series with very many episodes is combined map-side.
+    """
+    series = cat.titles.where(F.col("titleType") == "tvSeries").select("tconst")
+    own = (
+        cat.crew.join(series, "tconst", "left_semi")
+        .select("tconst", F.explode(list_elements("directors")).alias("nconst"))
+        .distinct()
+        .withColumn("__own", F.lit(1))
+    )
+    episode_crew = cat.episodes.select(F.col("tconst").alias("episode"), F.col("parentTconst").alias("tconst")).join(
+        series, "tconst", "left_semi"
+    )
+    by_episodes = (
+        episode_crew.join(cat.crew.select(F.col("tconst").alias("episode"), "directors"), "episode")
+        .select("tconst", F.explode(list_elements("directors")).alias("nconst"))
+        .distinct()
+        .withColumn("__episodes", F.lit(1))
+    )
+    both = own.join(by_episodes, ["tconst", "nconst"], "full")
+    return both.groupBy("tconst").agg(
+        F.count("__own").alias("series_directors"),
+        F.count("__episodes").alias("episode_directors"),
+        F.count(F.when(F.col("__own").isNotNull() & F.col("__episodes").isNotNull(), F.lit(1))).alias("shared"),
+    )
+
+
+SERIES_CREW_CONTINUITY_SQL = CLEAN_VIEWS + r"""
+, s AS (SELECT tconst FROM t WHERE titleType = 'tvSeries'),
+own AS (SELECT DISTINCT c.tconst, unnest(string_split(c.directors, ',')) AS nconst
+        FROM c WHERE c.directors IS NOT NULL AND c.tconst IN (SELECT tconst FROM s)),
+ep AS (SELECT DISTINCT e.parentTconst AS tconst, unnest(string_split(c.directors, ',')) AS nconst
+       FROM e JOIN c ON e.tconst = c.tconst
+       WHERE c.directors IS NOT NULL AND e.parentTconst IN (SELECT tconst FROM s)),
+both_sides AS (SELECT coalesce(own.tconst, ep.tconst) AS tconst, own.nconst AS o, ep.nconst AS x
+               FROM own FULL OUTER JOIN ep ON own.tconst = ep.tconst AND own.nconst = ep.nconst)
+SELECT tconst, count(o) AS series_directors, count(x) AS episode_directors,
+       count(*) FILTER (WHERE o IS NOT NULL AND x IS NOT NULL) AS shared
+FROM both_sides GROUP BY tconst
+"""

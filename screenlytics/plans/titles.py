@@ -321,3 +321,37 @@ WRITER_DIRECTOR_OVERLAP_SQL = CLEAN_VIEWS + r"""
         FROM c WHERE directors IS NOT NULL AND writers IS NOT NULL)
 SELECT DISTINCT o.tconst, o.nconst, t.titleType FROM o LEFT JOIN t ON o.tconst = t.tconst
 """
+
+
+def title_language_coverage(cat: Catalog) -> DataFrame:
+    """Per decade and language, the share of the decade's titles with an alternative title in it.
+
+    Alternative titles are reduced to distinct (title, language) before the
+    join, so a title with very many alternative titles counts once per language.
+    """
+    dated = cat.titles.where(F.col("startYear").isNotNull()).select("tconst", _decade().alias("decade"))
+    decade_sizes = dated.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_titles"))
+    languages = (
+        cat.akas.where(F.col("language").isNotNull())
+        .select(F.col("titleId").alias("tconst"), "language")
+        .distinct()
+    )
+    per_language = (
+        languages.join(dated, "tconst")
+        .groupBy("decade", "language")
+        .agg(F.count(F.lit(1)).alias("titles"))
+    )
+    return per_language.join(decade_sizes, "decade").select(
+        "decade", "language", "titles", "decade_titles",
+        (F.col("titles") / F.col("decade_titles")).alias("share"),
+    )
+
+
+TITLE_LANGUAGE_COVERAGE_SQL = CLEAN_VIEWS + r"""
+, d AS (SELECT tconst, CAST(startYear - (startYear % 10) AS INTEGER) AS decade FROM t WHERE startYear IS NOT NULL),
+sizes AS (SELECT decade, count(*) AS decade_titles FROM d GROUP BY decade),
+l AS (SELECT DISTINCT titleId AS tconst, language FROM a WHERE language IS NOT NULL),
+per AS (SELECT d.decade, l.language, count(*) AS titles FROM l JOIN d ON l.tconst = d.tconst GROUP BY d.decade, l.language)
+SELECT per.decade, per.language, per.titles, sizes.decade_titles, CAST(per.titles AS DOUBLE) / sizes.decade_titles AS share
+FROM per JOIN sizes ON per.decade = sizes.decade
+"""
