@@ -45,19 +45,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .agg(F.min("offer").alias("offer"))
         )
         spread = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         jumped = spread.join(
             spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label"
-        ).select("node", F.least("label", "label_of_label").alias("label"))
+        ).select("node", "before", F.least("label", "label_of_label").alias("label"))
+        # the previous label rides along, so the check reads only the saved round
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "node")
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
@@ -99,7 +95,7 @@ def bfs_hops(adjacency: DataFrame, source: str, max_rounds: int = 10_000) -> Dat
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-4,
+    tolerance: float = 5e-4,
     max_rounds: int = 500,
 ) -> DataFrame:
     """Damped random-walk rank of every node with at least one edge.
@@ -108,8 +104,9 @@ def pagerank(
     power iteration on an undirected edge list (``src``, ``dst``). Stops when
     the bound on the remaining error, ``d / (1 - d)`` times the last round's
     total change, is below ``tolerance`` times the smallest possible score
-    ``(1 - d) / N``, so every score is within that relative tolerance.
-    Returns ``node``, ``score``.
+    ``(1 - d) / N``, so every score is within that relative tolerance (the
+    default is half of a 1e-3 requirement). The total change shrinks by about
+    the damping factor each round. Returns ``node``, ``score``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -128,18 +125,18 @@ def pagerank(
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("w")).alias("flow"))
         )
+        # the previous score rides along, so the change is read from the saved round
         updated = (
-            ranks.select("node")
-            .join(incoming.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score"))
+            ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
+            .select(
+                "node",
+                F.col("score").alias("before"),
+                (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score"),
+            )
             .checkpoint()
         )
-        change = (
-            updated.join(ranks.withColumnRenamed("score", "before"), "node")
-            .agg(F.sum(F.abs(F.col("score") - F.col("before"))))
-            .first()[0]
-        )
-        ranks = updated
+        change = updated.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        ranks = updated.select("node", "score")
         if change is None or change < limit:
             break
     return ranks
