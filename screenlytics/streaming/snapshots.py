@@ -40,6 +40,18 @@ def feed_stream(
     return conform(reader.parquet(source_dir), FEED_SCHEMA)
 
 
+# Deliveries set aside by a job, with the rule they failed.
+QUARANTINE_SCHEMA = T.StructType(
+    list(FEED_SCHEMA.fields)
+    + [T.StructField("reason", T.StringType()), T.StructField(BATCH_COL, T.LongType())]
+)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written batch by batch under ``path``, without the batch column; empty if none."""
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COL)
+
+
 def _append_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows as partition ``batch_id``; a replay replaces it."""
     (
@@ -132,7 +144,7 @@ class LatestRatings(FeedJob):
         return self.current.read()
 
     def quarantined(self):
-        return self.spark.read.parquet(self.path("quarantine"))
+        return _read_batches(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
 
 class DailyCounts(FeedJob):
@@ -369,17 +381,11 @@ class FeedValidation(FeedJob):
         _append_partition(checked.where(F.col("reason").isNull()).drop("reason"), self.path("passed"), batch_id)
 
     def result(self):
-        return (
-            self.spark.read.schema(
-                T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("reason", T.StringType()),
-                                                         T.StructField(BATCH_COL, T.LongType())])
-            )
-            .parquet(self.path("quarantine"))
-            .drop(BATCH_COL)
-        )
+        return _read_batches(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
     def passed(self):
-        return self.spark.read.parquet(self.path("passed")).drop(BATCH_COL)
+        schema = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType())])
+        return _read_batches(self.spark, self.path("passed"), schema)
 
 
 def run_to_end(job: FeedJob, source_dir: str, pattern: str = FEED_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:

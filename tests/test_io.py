@@ -109,3 +109,22 @@ def test_tsv_round_trip_over_catalog(spark, sf0001, tmp_path):
 def test_in_memory_catalog_helper_has_every_table(spark):
     cat = make_catalog(spark)
     assert set(cat) == set(SCHEMAS)
+
+
+def test_ingest_from_source_text_dumps(spark, sf0001, tmp_path):
+    """Raw unquoted tab-separated dumps ingest to typed tables equal to the source."""
+    raw_dir = tmp_path / "raw"
+    source = load_catalog(spark, sf0001, clean_markers=False)
+    for name in ("titles", "ratings", "crew"):
+        source[name].write.options(
+            sep="\t", header="true", nullValue="\\N", quote="", escape="",
+            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        ).csv(str(raw_dir / f"{name}.tsv"))
+    result = {r["table_name"]: r for r in ingest_catalog(spark, str(raw_dir), str(tmp_path / "typed"), fmt="tsv").collect()}
+    assert set(result) == {"titles", "ratings", "crew"}
+    typed = load_catalog(spark, str(tmp_path / "typed"), clean_markers=False)
+    expected = load_catalog(spark, sf0001)
+    for name in result:
+        assert result[name]["rows_read"] == result[name]["rows_written"] == expected[name].count()
+        assert typed[name].exceptAll(expected[name]).count() == 0
+        assert expected[name].exceptAll(typed[name]).count() == 0

@@ -103,3 +103,21 @@ def test_windows_and_days_do_not_depend_on_the_session_time_zone(spark, sf0001,
             assert not problem, problem
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_quarantine_and_passed_rows_split_the_feed(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    feed_rows = load_catalog(spark, sf0001).rating_snapshots
+    validation = S.FeedValidation(spark, str(tmp_path / "validation"))
+    rejected = S.run_to_end(validation, sf0001, pattern="rating_snapshots.parquet")
+    passed = validation.passed()
+    assert rejected.count() + passed.count() == feed_rows.count()
+    assert passed.drop("reason").exceptAll(feed_rows.where(feed.validation_reason().isNull())).count() == 0
+
+    latest = S.LatestRatings(spark, str(tmp_path / "latest"))
+    S.run_to_end(latest, sf0001, pattern="rating_snapshots.parquet")
+    quarantined = latest.quarantined()
+    invalid = feed_rows.where(feed.rating_reason().isNotNull())
+    assert quarantined.count() == invalid.count()
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
