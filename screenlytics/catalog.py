@@ -91,7 +91,12 @@ class Catalog(Mapping[str, DataFrame]):
 
     def __init__(self, tables: Mapping[str, DataFrame], missing: Iterable[str] = ()):
         self._tables = dict(tables)
-        self.missing = tuple(missing)
+        self._missing = tuple(missing)
+
+    @property
+    def missing(self) -> tuple[str, ...]:
+        """Names of requested tables that were not found."""
+        return self._missing
 
     def __getitem__(self, name: str) -> DataFrame:
         try:
@@ -208,10 +213,6 @@ class LazyCatalog(Catalog):
     def missing(self) -> tuple[str, ...]:
         return tuple(n for n in self._names if self._load(n) is None)
 
-    @missing.setter
-    def missing(self, value) -> None:
-        pass
-
     def with_tables(self, **tables: DataFrame) -> Catalog:
         merged = {n: self[n] for n in self}
         merged.update(tables)
