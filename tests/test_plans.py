@@ -39,3 +39,28 @@ def test_typed_tables_push_filters_into_the_scan(spark, sf0001, tmp_path):
     cat = load_catalog(spark, out, clean_markers=False)
     plan = physical_plan(titles.yearly_movie_counts(cat))
     assert "EqualTo(titleType,movie)" in plan
+
+
+# Jobs that write data or iterate when called; their plans are checked elsewhere.
+NOT_PLANNED_HERE = {
+    "ingest_catalog", "tsv_round_trip", "report_export_batch", "catalog_quality_audit", "dedupe_repeated_rows",
+    "scan_typed_tsv", "sink_csv", "snapshot_latest_upsert", "snapshot_daily_counts", "snapshot_dedupe",
+    "late_arrival_audit", "hourly_feed_volume_windows", "observation_sessions", "snapshot_validation",
+    "costar_components", "costar_distance", "costar_pagerank", "director_writer_reach",
+}
+
+
+def test_single_partition_exchanges_carry_only_bounded_rows(spark, sf0001):
+    """A shuffle into one partition may only sit above a global partial aggregate
+    (one row per task) or the per-bucket offsets of a rank (one row per bucket)."""
+    from screenlytics import jobs
+    from screenlytics.__main__ import job_names
+
+    for name in job_names():
+        if name in NOT_PLANNED_HERE:
+            continue
+        lines = physical_plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                below = lines[i + 1]
+                assert "keys=[]" in below or "keys=[__bucket" in below, f"{name}: {below.strip()}"
