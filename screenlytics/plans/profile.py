@@ -33,32 +33,38 @@ def _present(cat: Catalog, tables) -> list[str]:
     return [t for t in tables if t in cat]
 
 
-def preview_tables(cat: Catalog, n: int = 5, tables=ALL_TABLES) -> DataFrame:
+def preview_tables(cat: Catalog, n: int = 5, tables=ALL_TABLES, candidates: int = 200) -> DataFrame:
     """Up to ``n`` sample rows of every table, each rendered as a JSON object.
 
-    Rows without null markers are preferred, so a sample reads the same before
-    and after cleaning; the choice is a distributed top-n, not a full sort.
-    Pass a catalog loaded with ``clean_markers=False`` to see rows as stored.
+    Only the first ``candidates`` rows of a table are read (a limit stops the
+    scan early, so a preview costs the same on any table size); among them,
+    rows without null markers are preferred, so a sample reads the same before
+    and after cleaning. Pass a catalog loaded with ``clean_markers=False`` to
+    see rows as stored.
     """
     frames = []
     for name in _present(cat, tables):
         df = cat[name]
+        cols = [F.col(c) for c in df.columns]
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         markers = reduce(
             lambda a, b: a + b,
             [F.coalesce((F.col(c) == NULL_MARKER).cast("int"), F.lit(0)) for c in text_cols],
             F.lit(0),
         )
-        row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
-        sample = (
-            df.select(row_json.alias("row_json"), markers.alias("__markers"))
-            .orderBy("__markers", F.xxhash64("row_json"), "row_json")
+        chosen = (
+            df.limit(max(candidates, n))
+            .select(*cols, markers.alias("__markers"), F.xxhash64(*cols).alias("__hash"))
+            .orderBy("__markers", "__hash")
             .limit(n)
         )
+        rendered = chosen.select(
+            F.to_json(F.struct(*cols), JSON_OPTIONS).alias("row_json"), "__markers", "__hash"
+        )
         # at most n rows reach this window
-        number = F.row_number().over(Window.orderBy("__markers", F.xxhash64("row_json"), "row_json"))
+        number = F.row_number().over(Window.orderBy("__markers", "__hash", "row_json"))
         frames.append(
-            sample.select(F.lit(name).alias("table_name"), number.cast("int").alias("row_number"), "row_json")
+            rendered.select(F.lit(name).alias("table_name"), number.cast("int").alias("row_number"), "row_json")
         )
     return _union(frames)
 
