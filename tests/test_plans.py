@@ -52,7 +52,8 @@ NOT_PLANNED_HERE = {
 
 def test_single_partition_exchanges_carry_only_bounded_rows(spark, sf0001):
     """A shuffle into one partition may only sit above a global partial aggregate
-    (one row per task) or the per-bucket offsets of a rank (one row per bucket)."""
+    (one row per task), the per-bucket offsets of a rank (one row per bucket) or
+    a per-task limit."""
     from screenlytics import jobs
     from screenlytics.__main__ import job_names
 
@@ -63,4 +64,5 @@ def test_single_partition_exchanges_carry_only_bounded_rows(spark, sf0001):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 below = lines[i + 1]
-                assert "keys=[]" in below or "keys=[__bucket" in below, f"{name}: {below.strip()}"
+                bounded = ("keys=[]" in below, "keys=[__bucket" in below, "LocalLimit" in below)
+                assert any(bounded), f"{name}: {below.strip()}"
