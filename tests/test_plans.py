@@ -66,3 +66,22 @@ def test_single_partition_exchanges_carry_only_bounded_rows(spark, sf0001):
                 below = lines[i + 1]
                 bounded = ("keys=[]" in below, "keys=[__bucket" in below, "LocalLimit" in below)
                 assert any(bounded), f"{name}: {below.strip()}"
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["yearly_best_movies", "frequent_costars", "performer_weighted_ranking", "genre_best_movie",
+     "writer_director_partners", "most_translated_titles", "young_debut_ratings"],
+)
+def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
+    """Tie-breaks are total, so a different shuffle layout gives the same rows."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            df = batch.REPORTS[name](load_catalog(spark, sf0001))
+            results.append(sorted(tuple(r) for r in df.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
