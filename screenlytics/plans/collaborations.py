@@ -60,12 +60,13 @@ WHERE a.primaryName IS NOT NULL AND b.primaryName IS NOT NULL AND a.primaryName
 """
 
 
-def frequent_costars(cat: Catalog, per_performer: int = 3) -> DataFrame:
+def frequent_costars(cat: Catalog, per_performer: int = 3, detail: bool = False) -> DataFrame:
     """For each performer, the co-performers with a greater id sharing the most credits.
 
     Someone with m credits and someone with n credits in one title add m * n.
     The top partners are chosen before names are checked; ties go to the
-    smaller partner id.
+    smaller partner id. With ``detail`` the columns come in the order
+    actor2, actor1, projects, firstActor, secondActor.
     """
     titles = cat.titles.where(F.col("titleType").isin("movie", "tvSeries", "short")).select("tconst")
     credits = performer_credits(cat).select("tconst", "nconst").join(titles, "tconst")
@@ -73,9 +74,13 @@ def frequent_costars(cat: Catalog, per_performer: int = 3) -> DataFrame:
     top = top_k_per_group(
         pairs, ["actor1"], [F.col("projects").desc(), F.col("actor2")], per_performer, "__k"
     )
+    columns = (
+        ["actor2", "actor1", "projects", "firstActor", "secondActor"] if detail
+        else ["actor1", "firstActor", "actor2", "secondActor", "projects"]
+    )
     return (
         _name_pair(top, cat, "actor1", "firstActor", "actor2", "secondActor")
-        .select("actor1", "firstActor", "actor2", "secondActor", "projects")
+        .select(*columns)
         .orderBy(F.col("projects").desc(), "actor1", "actor2")
     )
 

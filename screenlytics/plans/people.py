@@ -21,12 +21,13 @@ def _names(cat: Catalog, id_col: str = "nconst", name_col: str = "primaryName")
     return cat.people.select(F.col("nconst").alias(id_col), F.col("primaryName").alias(name_col))
 
 
-def performer_weighted_ranking(cat: Catalog, min_movies: int = 20) -> DataFrame:
+def performer_weighted_ranking(cat: Catalog, min_movies: int = 20, detail: bool = False) -> DataFrame:
     """Rank performers with at least ``min_movies`` rated movies by vote-weighted rating.
 
     A title credited twice weighs twice in both sums but counts once in
     ``num_movies``. The mean is rounded half up to two places; equal means
-    share a rank, and a null mean (no votes) ranks last.
+    share a rank, and a null mean (no votes) ranks last. With ``detail`` the
+    weighted sum of ratings is returned too.
     """
     credits = performer_credits(cat).select("tconst", "nconst")
     rated_movies = movies(cat).select("tconst").join(with_rating(cat.ratings), "tconst")
@@ -46,11 +47,14 @@ def performer_weighted_ranking(cat: Catalog, min_movies: int = 20) -> DataFrame:
         "num_movies",
         round2_half_up_from_tenths("weighted_tenths", "total_votes").alias("average_rating"),
         F.col("total_votes").cast("long").alias("total_votes"),
+        (F.col("weighted_tenths").cast("double") / 10).alias("weighted_sum"),
     )
     ranked = rank_rows(named, "average_rating", descending=True)
-    return ranked.select(
-        "rank", "nconst", "primaryName", "num_movies", "average_rating", "total_votes"
-    ).orderBy("rank", "nconst")
+    columns = (
+        ["nconst", "weighted_sum", "total_votes", "num_movies", "average_rating", "primaryName", "rank"] if detail
+        else ["rank", "nconst", "primaryName", "num_movies", "average_rating", "total_votes"]
+    )
+    return ranked.select(*columns).orderBy("rank", "nconst")
 
 
 PERFORMER_WEIGHTED_RANKING_SQL = CLEAN_VIEWS + r"""
@@ -72,29 +76,30 @@ FROM named
 """
 
 
-def longest_movie_writing_credits(cat: Catalog, top_n: int = 20) -> DataFrame:
+def longest_movie_writing_credits(cat: Catalog, top_n: int = 20, detail: bool = False) -> DataFrame:
     """The ``top_n`` longest movies with a runtime and writers, one row per writer credit.
 
     Ties at the cut go to the smaller tconst. Unknown writers keep a null name.
+    With ``detail`` every title column, both crew lists and the movie's rank
+    are returned too.
     """
-    candidates = (
-        movies(cat)
-        .where(F.col("runtimeMinutes").isNotNull())
-        .select("tconst", "primaryTitle", "runtimeMinutes")
-        .join(cat.crew.where(F.col("writers").isNotNull()).select("tconst", "writers"), "tconst")
+    candidates = movies(cat).where(F.col("runtimeMinutes").isNotNull()).join(
+        cat.crew.where(F.col("writers").isNotNull()).select("tconst", "directors", "writers"), "tconst"
     )
     longest = top_n_global(
-        candidates, [F.col("runtimeMinutes").desc(), F.col("tconst")], top_n, "__pos"
+        candidates, [F.col("runtimeMinutes").desc(), F.col("tconst")], top_n, "rank"
     )
     credits = longest.select(
-        "tconst", "primaryTitle", "runtimeMinutes",
-        F.posexplode(list_elements("writers")).alias("__elem", "writer_id"),
+        *longest.columns, F.posexplode(list_elements("writers")).alias("__elem", "writer_id"),
     )
-    return (
-        credits.join(_names(cat, "writer_id"), "writer_id", "left")
-        .select("tconst", "primaryTitle", "runtimeMinutes", "writer_id", "primaryName")
-        .orderBy(F.col("runtimeMinutes").desc(), "primaryTitle", "tconst", "writer_id")
+    named = credits.join(_names(cat, "writer_id"), "writer_id", "left")
+    columns = (
+        ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+         "runtimeMinutes", "genres", "directors", "writers", "rank", "writer_id",
+         F.col("writer_id").alias("nconst"), "primaryName"]
+        if detail else ["tconst", "primaryTitle", "runtimeMinutes", "writer_id", "primaryName"]
     )
+    return named.select(*columns).orderBy(F.col("runtimeMinutes").desc(), "primaryTitle", "tconst", "writer_id")
 
 
 LONGEST_MOVIE_WRITING_CREDITS_SQL = CLEAN_VIEWS + r"""
@@ -112,7 +117,8 @@ FROM credits LEFT JOIN n ON credits.writer_id = n.nconst
 
 
 def small_filmography_directors(
-    cat: Catalog, min_votes: int = 1000, min_movies: int = 2, max_movies: int = 5, top_n: int = 20
+    cat: Catalog, min_votes: int = 1000, min_movies: int = 2, max_movies: int = 5, top_n: int = 20,
+    detail: bool = False,
 ) -> DataFrame:
     """Top directors with ``min_movies``..``max_movies`` well-voted movies by mean rating.
 
@@ -138,11 +144,11 @@ def small_filmography_directors(
     best = top_n_global(
         per_director, [F.col("avg_rating").desc_nulls_last(), F.col("director_id")], top_n
     )
-    return (
-        best.join(_names(cat, "director_id"), "director_id", "left")
-        .select("rank", "director_id", "primaryName", "avg_rating", "num_movies")
-        .orderBy("rank")
+    columns = (
+        ["director_id", "avg_rating", "num_movies", F.col("director_id").alias("nconst"), "primaryName", "rank"]
+        if detail else ["rank", "director_id", "primaryName", "avg_rating", "num_movies"]
     )
+    return best.join(_names(cat, "director_id"), "director_id", "left").select(*columns).orderBy("rank")
 
 
 SMALL_FILMOGRAPHY_DIRECTORS_SQL = CLEAN_VIEWS + r"""

@@ -16,12 +16,23 @@ from screenlytics.plans.relations import movies, rate
 from screenlytics.plans.sql_prelude import CLEAN_VIEWS
 
 
-def horror_movie_ratings(cat: Catalog) -> DataFrame:
-    """Rated, non-adult movies whose genres text contains 'Horror', best first."""
+# The title table's columns, in file order.
+TITLE_COLUMNS = ("tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+                 "runtimeMinutes", "genres")
+
+
+def horror_movie_ratings(cat: Catalog, detail: bool = False) -> DataFrame:
+    """Rated, non-adult movies whose genres text contains 'Horror', best first.
+
+    With ``detail`` every title column is returned with the rating and votes.
+    """
     picked = movies(cat).where((F.col("isAdult") == 0) & F.col("genres").contains("Horror"))
+    columns = [*TITLE_COLUMNS, "averageRating", "numVotes"] if detail else [
+        "tconst", "primaryTitle", "genres", "averageRating", "numVotes"
+    ]
     return (
         rate(picked, cat.ratings)
-        .select("tconst", "primaryTitle", "genres", "averageRating", "numVotes")
+        .select(*columns)
         .orderBy(F.col("averageRating").desc_nulls_last(), "tconst")
     )
 
@@ -33,12 +44,19 @@ WHERE t.titleType = 'movie' AND t.isAdult = 0 AND contains(t.genres, 'Horror')
 """
 
 
-def acclaimed_titles(cat: Catalog, min_rating: float = 8.0, min_votes: int = 10000) -> DataFrame:
-    """Titles of any type rated above ``min_rating`` with more than ``min_votes`` votes."""
+def acclaimed_titles(cat: Catalog, min_rating: float = 8.0, min_votes: int = 10000, detail: bool = False) -> DataFrame:
+    """Titles of any type rated above ``min_rating`` with more than ``min_votes`` votes.
+
+    With ``detail`` the rating columns come first, then every other title column.
+    """
+    columns = (
+        ["tconst", "averageRating", "numVotes", *TITLE_COLUMNS[1:]] if detail
+        else ["tconst", "titleType", "primaryTitle", "averageRating", "numVotes"]
+    )
     return (
         rate(cat.titles, cat.ratings)
         .where((F.col("averageRating") > min_rating) & (F.col("numVotes") > min_votes))
-        .select("tconst", "titleType", "primaryTitle", "averageRating", "numVotes")
+        .select(*columns)
         .orderBy(F.col("averageRating").desc_nulls_last(), "tconst")
     )
 

@@ -256,3 +256,24 @@ def test_profile_numeric_statistics(spark, values, expected):
     cat = make_catalog(spark, episodes=[(f"tt{i}", "tt0", v, None) for i, v in enumerate(values)])
     row = [r for r in profile_numeric(cat, tables=["episodes"]).collect() if r["column_name"] == "seasonNumber"][0]
     assert (row["non_null"], row["mean"], row["stddev"], row["min"], row["max"]) == expected
+
+
+def test_detail_columns_keep_the_same_rows(spark, sf0001):
+    from screenlytics.catalog import load_catalog
+
+    cat = load_catalog(spark, sf0001)
+    expected_columns = {
+        titles.horror_movie_ratings: list(titles.TITLE_COLUMNS) + ["averageRating", "numVotes"],
+        titles.acclaimed_titles: ["tconst", "averageRating", "numVotes"] + list(titles.TITLE_COLUMNS[1:]),
+        people.performer_weighted_ranking: ["nconst", "weighted_sum", "total_votes", "num_movies", "average_rating", "primaryName", "rank"],
+        people.small_filmography_directors: ["director_id", "avg_rating", "num_movies", "nconst", "primaryName", "rank"],
+        collaborations.frequent_costars: ["actor2", "actor1", "projects", "firstActor", "secondActor"],
+    }
+    for report, columns in expected_columns.items():
+        plain, detailed = report(cat), report(cat, detail=True)
+        assert detailed.columns == columns
+        shared = [c for c in plain.columns if c in columns]
+        assert rows_of(plain, *shared) == rows_of(detailed, *shared)
+    longest = people.longest_movie_writing_credits(cat, detail=True)
+    assert longest.columns[-5:] == ["writers", "rank", "writer_id", "nconst", "primaryName"]
+    assert rows_of(longest, "tconst", "writer_id") == rows_of(people.longest_movie_writing_credits(cat), "tconst", "writer_id")
