@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlytics.llm import archive, main_text, search, token_files
+from screenlytics.llm import archive, main_text, packing, search, token_files
 from screenlytics.session import work_dir
 
 END_OF_FILE_TEXT = 2
@@ -43,3 +43,8 @@ def nearest_vectors(spark: SparkSession, directory: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     is_query = F.col("vec_id") % 100 == 0
     return search.top_k(table(spark, directory, "embeddings"), is_query, 10, work_dir(spark, "llm/search"))
+
+
+def packed_sequences(spark: SparkSession, directory: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1024 ids."""
+    return packing.pack_documents(table(spark, directory, "documents"))
