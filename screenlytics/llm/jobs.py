@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlytics.llm import archive, main_text, packing, search, token_files
+from screenlytics.llm import archive, contamination, main_text, packing, search, token_files
 from screenlytics.session import work_dir
 
 END_OF_FILE_TEXT = 2
@@ -48,3 +48,9 @@ def nearest_vectors(spark: SparkSession, directory: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, directory: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 ids."""
     return packing.pack_documents(table(spark, directory, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, directory: str) -> DataFrame:
+    """How much of every document stands in the benchmark."""
+    docs, benchmark = table(spark, directory, "documents"), table(spark, directory, "benchmark")
+    return contamination.contamination(docs, benchmark, work_dir(spark, "llm/contamination"))
