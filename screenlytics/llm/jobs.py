@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlytics.llm import archive, contamination, main_text, packing, search, token_files
+from screenlytics.llm.near_duplicates import near_duplicate_groups
+from screenlytics.llm.repeated_text import remove_repeats
 from screenlytics.session import work_dir
 
 END_OF_FILE_TEXT = 2
@@ -54,3 +56,13 @@ def benchmark_contamination(spark: SparkSession, directory: str) -> DataFrame:
     """How much of every document stands in the benchmark."""
     docs, benchmark = table(spark, directory, "documents"), table(spark, directory, "benchmark")
     return contamination.contamination(docs, benchmark, work_dir(spark, "llm/contamination"))
+
+
+def near_duplicates(spark: SparkSession, directory: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicate_groups(table(spark, directory, "documents"), work_dir(spark, "llm/near-duplicates"), width=2)
+
+
+def repeated_passages(spark: SparkSession, directory: str) -> DataFrame:
+    """What each document loses when all repeated passages of 400 bytes go."""
+    return remove_repeats(table(spark, directory, "documents"), work_dir(spark, "llm/repeats")).drop("kept")
