@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlytics.llm.components import connected_components
@@ -28,8 +28,12 @@ TERMS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 # Of 128 one-bit minima, a pair of similarity 0.8 differs in 13 on average, with a standard
 # deviation of 3.4. Beyond this it isn't compared further.
 MOST_BITS_APART = 38
+# With how many members of a bucket its others are compared, step by step, before all.
+FIRST_MEMBERS = (1, 8, 64)
 
 CLASS_SCHEMA = "doc_id long, class binary, n_shingles long"
+MEMBER_COLUMNS = ["turn", "doc_id", "n_shingles", "sketch_1", "sketch_2", "band"]
+MEMBER_SCHEMA = ", ".join(f"{c} long" for c in MEMBER_COLUMNS)
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, sketch_1 long, sketch_2 long, bands array<long>"
 
 
@@ -100,18 +104,13 @@ def _alike(percent: int):
     return (100 * smaller >= percent * larger) & (apart <= MOST_BITS_APART)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int, path: str) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar, stored at ``path``."""
-    spark = docs.sparkSession
-    pairs.distinct().write.parquet(f"{path}/pairs")
-    pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    _sets(docs.join(named, "doc_id", "left_semi"), width).write.parquet(f"{path}/sets")
-    sets = spark.read.schema("doc_id long, shingles array<long>").parquet(f"{path}/sets")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    sized = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
-    sized.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").write.parquet(f"{path}/links")
-    return spark.read.schema("a long, b long").parquet(f"{path}/links")
+    x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    sized = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
+    sized.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").write.parquet(path)
+    return pairs.sparkSession.read.schema("a long, b long").parquet(path)
 
 
 def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -123,9 +122,10 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
     texts have none and are groups of their own. Document ids are unique and not null; a null one
     is never linked. Other columns are ignored. Results of the steps are kept in the shared folder ``scratch``.
 
-    Within a bucket, members are first compared with its least one only. What those links
-    leave apart is then compared with the rest of the bucket, so that no link inside a bucket is missed, while a
-    large group of copies costs one comparison a member.
+    The members of a bucket are compared with one of them first. Those that this leaves outside its group are
+    compared with a few more members, then with some more, and what still stands apart with
+    all. So no link inside a bucket is missed, while a large group of copies, each of them similar
+    to many others, costs a few comparisons a member.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -140,29 +140,35 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
     different = docs.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     _signatures(different, width).where("n_shingles > 0").write.parquet(f"{scratch}/signatures")
     signatures = spark.read.schema(SIGNATURE_SCHEMA).parquet(f"{scratch}/signatures")
-    members = signatures.select("doc_id", "n_shingles", "sketch_1", "sketch_2", F.explode("bands").alias("band"))
-    entry = F.struct("doc_id", "n_shingles", "sketch_1", "sketch_2")
-    members.groupBy("band").agg(F.min(entry).alias("first"), F.count("*").alias("size")).where("size > 1").select("band", "first.*").write.parquet(f"{scratch}/buckets")
-    buckets = spark.read.schema("band long, doc_id long, n_shingles long, sketch_1 long, sketch_2 long").parquet(f"{scratch}/buckets")
-    members.join(buckets.select("band"), "band", "left_semi").write.parquet(f"{scratch}/members")
-    members = spark.read.schema("doc_id long, n_shingles long, sketch_1 long, sketch_2 long, band long").parquet(f"{scratch}/members")
-
-    to_first = members.alias("l").join(buckets.alias("r"), "band").where((F.col("l.doc_id") > F.col("r.doc_id")) & _alike(percent))
-    links = _links(to_first.select(F.col("r.doc_id").alias("a"), F.col("l.doc_id").alias("b")), docs, width, percent, f"{scratch}/to-first")
-    groups = connected_components(links)
-
-    # Members whose group isn't that of their bucket's first one, against the whole bucket.
-    group = F.coalesce("component", "doc_id").alias("component")
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", "n_shingles", "sketch_1", "sketch_2", group)
-    first_groups = buckets.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", group.alias("first_component"))
-    apart = grouped.join(first_groups, "band").where("component != first_component").drop("first_component")
-    apart.write.parquet(f"{scratch}/apart")
-    apart = spark.read.schema("band long, doc_id long, n_shingles long, sketch_1 long, sketch_2 long, component long").parquet(f"{scratch}/apart")
-    rest = apart.alias("l").join(grouped.alias("r"), "band").where((F.col("l.component") != F.col("r.component")) & (F.col("l.doc_id") != F.col("r.doc_id")) & _alike(percent))
-    pairs = rest.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
-    more = _links(pairs.join(links, ["a", "b"], "left_anti"), docs, width, percent, f"{scratch}/apart-links")
-
-    groups = connected_components(copies.unionByName(links).unionByName(more))
+    # A random order, the same in all buckets, so that buckets of one group share their first members.
+    members = signatures.select(F.xxhash64("doc_id").alias("turn"), "doc_id", "n_shingles", "sketch_1", "sketch_2", F.explode("bands").alias("band"))
+    members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band").write.parquet(f"{scratch}/buckets")
+    members.join(spark.read.schema("band long").parquet(f"{scratch}/buckets"), "band", "left_semi").select(*MEMBER_COLUMNS).write.parquet(f"{scratch}/members")
+    members = spark.read.schema(MEMBER_SCHEMA).parquet(f"{scratch}/members")
+    _sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{scratch}/sets")
+    sets = spark.read.schema("doc_id long, shingles array<long>").parquet(f"{scratch}/sets")
+
+    place = F.row_number().over(Window.partitionBy("band").orderBy("turn", "doc_id"))
+    members.withColumn("place", place).where(F.col("place") <= FIRST_MEMBERS[-1]).write.parquet(f"{scratch}/first")
+    first = spark.read.schema(f"{MEMBER_SCHEMA}, place int").parquet(f"{scratch}/first")
+    links, apart = None, members.withColumn("component", F.col("doc_id"))
+    for step, others in enumerate([*FIRST_MEMBERS, None]):
+        if links is not None:
+            connected_components(links).withColumnRenamed("node", "doc_id").write.parquet(f"{scratch}/groups-{step}")
+            groups = spark.read.schema("doc_id long, component long").parquet(f"{scratch}/groups-{step}")
+            with_group = lambda rows: rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+            main = with_group(first.where("place = 1")).select("band", F.col("component").alias("main"))
+            grouped = with_group(members if others is None else first.where(F.col("place") <= others))
+            with_group(members).join(main, "band").where("component != main").drop("main").write.parquet(f"{scratch}/apart-{step}")
+            apart = spark.read.schema(f"{MEMBER_SCHEMA}, component long").parquet(f"{scratch}/apart-{step}")
+        else:
+            grouped = first.where("place = 1").withColumn("component", F.col("doc_id"))
+        met = apart.alias("l").join(grouped.alias("r"), "band").where((F.col("l.component") != F.col("r.component")) & _alike(percent))
+        pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+        found = _links(pairs, sets, percent, f"{scratch}/links-{step}")
+        links = found if links is None else links.unionByName(found)
+
+    groups = connected_components(copies.unionByName(links))
     component = F.coalesce("component", "doc_id")
     return classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")

@@ -158,7 +158,7 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     anchors.groupBy("prefix", "span").agg(F.count("*").alias("copies"), F.min(F.struct("doc_key", "first", "last")).alias("one")).write.parquet(f"{scratch}/spans")
     spans = spark.read.schema("prefix long, span long, copies long, one struct<doc_key: long, first: int, last: int>").parquet(f"{scratch}/spans")
     copied = anchors.join(spans.where("copies > 1").select("prefix", "span"), ["prefix", "span"], "left_semi")
-    mixed_prefixes = spans.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    mixed_prefixes = spans.groupBy("prefix").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1").select("prefix")
     compared = spans.join(mixed_prefixes, "prefix", "left_semi").select("one.*")
 
     # The texts of all documents that may lose something.
