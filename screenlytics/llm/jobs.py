@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlytics.llm import archive, contamination, main_text, packing, search, token_files
+from screenlytics.llm import archive, contamination, main_text, packing, quality, search, token_files
 from screenlytics.llm.near_duplicates import near_duplicate_groups
 from screenlytics.llm.repeated_text import remove_repeats
 from screenlytics.session import work_dir
@@ -65,4 +65,9 @@ def near_duplicates(spark: SparkSession, directory: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, directory: str) -> DataFrame:
     """What each document loses when all repeated passages of 400 bytes go."""
-    return remove_repeats(table(spark, directory, "documents"), work_dir(spark, "llm/repeats")).drop("kept")
+    return remove_repeats(table(spark, directory, "documents"), work_dir(spark, "llm/repeats")).drop("kept_text")
+
+
+def document_quality(spark: SparkSession, directory: str) -> DataFrame:
+    """Perplexity and score of every document, and whether it is good enough to keep."""
+    return quality.classify(table(spark, directory, "documents"), table(spark, directory, "labels"), work_dir(spark, "llm/quality"))

@@ -134,8 +134,8 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
 
     A byte of a UTF-8 text goes if a string of ``length`` bytes that also starts anywhere else covers it,
     in another document or the same one. Overlapping strings count, and matches never cross
-    documents. Returns for each row doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept, the
-    remaining bytes, or null where nothing was removed. Null and empty texts have no bytes. Rows that repeat a text repeat
+    documents. Returns for each row doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the remaining bytes)
+    and kept_text, the remaining text without parts of characters, or null where nothing was removed. Null and empty texts have no bytes. Rows that repeat a text repeat
     all of it, also under one id. Other columns are ignored. ``batches`` is how many
     parts the documents arrive in; the result doesn't depend on it. ``scratch`` is a shared folder for
     the arrays and steps.
@@ -180,14 +180,17 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
             keys, texts, firsts, ends = (batch.column(c).to_pylist() for c in ("doc_key", "text", "first", "end"))
             kept, runs = zip(*(_without(t.encode(), a, b) for t, a, b in zip(texts, firsts, ends)))
             sums = [hashlib.sha256(k).hexdigest() for k in kept]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(kept), pa.array(runs, pa.int64()), pa.array(sums)], ["doc_key", "kept", "n_spans", "kept_sha256"])
+            removed = [len(t.encode()) - len(k) for t, k in zip(texts, kept)]
+            # What is left of a character that was cut isn't text.
+            columns = [pa.array(keys), pa.array([k.decode(errors="ignore") for k in kept]), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_key", "kept_text", "n_removed", "n_spans", "kept_sha256"])
 
-    changed = texts.join(parts, "doc_key").mapInArrow(cleaned, "doc_key long, kept binary, n_spans long, kept_sha256 string")
+    changed = texts.join(parts, "doc_key").mapInArrow(cleaned, "doc_key long, kept_text string, n_removed long, n_spans long, kept_sha256 string")
     return samples.select("doc_id", "doc_key", "n_bytes", "sha256").join(changed, "doc_key", "left").select(
         "doc_id",
         "n_bytes",
-        F.coalesce(F.col("n_bytes") - F.octet_length("kept"), F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
-        "kept",
+        "kept_text",
     )
