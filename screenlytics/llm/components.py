@@ -23,7 +23,7 @@ def _linked_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node it is linked with, for every node of an edge.
+    """``node`` and ``component``, the least node it is linked with, for all but these least nodes.
 
     ``edges`` has integer columns a and b. Each pair of steps brings every node closer to the
     least of its component, in a number of rounds that grows with the logarithm of the component's size. Edges

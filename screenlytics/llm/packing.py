@@ -25,7 +25,7 @@ from screenlytics.llm.encode import encoder, vocabulary_path
 # Penalties, in ids of padding, for a cut at the end of a sentence and elsewhere.
 SENTENCE_CUT, OTHER_CUT = 1, 9
 # Cuts elsewhere may only lie at multiples of this, which divides the capacity.
-GRID = 32
+GRID = 64
 # A task decides on so many ids at a time.
 IDS_AT_ONCE = 1 << 20
 DOCS_PER_BATCH = 500

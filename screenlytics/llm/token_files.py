@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per written file.
     sizes = rows.groupBy("part").agg(F.max(F.col("ids_before") + F.size("ids")).alias("size"))
     starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    return rows.join(starts, "part").select("doc_id", (F.col("part_start") + F.col("ids_before")).alias("start"), "ids")
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("part_start") + F.col("ids_before")).alias("start"), "ids")
 
 
 def id_checksums(rows: DataFrame) -> DataFrame:
