@@ -63,6 +63,17 @@ CATALOG_TABLES: tuple[str, ...] = (
 # The catalog tables plus the rating snapshot feed.
 ALL_TABLES: tuple[str, ...] = CATALOG_TABLES + ("rating_snapshots",)
 
+# The files the source delivers, plain or compressed, by table.
+SOURCE_FILES: dict[str, str] = {
+    "titles": "title.basics.tsv",
+    "ratings": "title.ratings.tsv",
+    "akas": "title.akas.tsv",
+    "crew": "title.crew.tsv",
+    "principals": "title.principals.tsv",
+    "people": "name.basics.tsv",
+    "episodes": "title.episode.tsv",
+}
+
 # Key columns per table: what identifies a row (used by audits).
 KEYS: dict[str, tuple[str, ...]] = {
     "titles": ("tconst",),
@@ -187,15 +198,19 @@ class LazyCatalog(Catalog):
             return self._tables[name]
         if name not in self._names or name in self._absent:
             return None
-        try:
-            df = read_table(self._spark, table_path(self._directory, name, self._fmt), SCHEMAS[name], self._fmt, self._clean)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                self._absent.add(name)
-                return None
-            raise
-        self._tables[name] = df
-        return df
+        paths = [table_path(self._directory, name, self._fmt)]
+        if self._fmt == "tsv" and name in SOURCE_FILES:
+            delivered = os.path.join(self._directory, SOURCE_FILES[name])
+            paths += [delivered, f"{delivered}.gz"]
+        for path in paths:
+            try:
+                self._tables[name] = read_table(self._spark, path, SCHEMAS[name], self._fmt, self._clean)
+                return self._tables[name]
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                    raise
+        self._absent.add(name)
+        return None
 
     def __getitem__(self, name: str) -> DataFrame:
         df = self._load(name)
@@ -228,6 +243,9 @@ def load_catalog(
 ) -> Catalog:
     """The named tables of ``directory/<name>.<fmt>``, each opened on first use.
 
+    With ``fmt="tsv"``, the source's own dumps are found under the names they
+    are delivered with, such as ``title.basics.tsv.gz``.
+
     A missing table is listed in ``Catalog.missing``; only the reports that
     need it fail. Works on any file system Spark can read.
     """

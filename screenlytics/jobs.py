@@ -2,8 +2,8 @@
 
 A report job loads the catalog from ``<directory>/<table>.parquet`` and returns
 the report's lazy DataFrame. Jobs that write data (ingest, exports, quarantine,
-streaming sinks) write under a fresh folder below the session's
-``spark.checkpoint.dir`` and return their summary DataFrame.
+streaming sinks) write to the folder that :func:`screenlytics.session.output_dir`
+names for the job and ``directory``, and return their summary DataFrame.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlytics.catalog import Catalog, load_catalog
+from screenlytics.catalog import Catalog, load_catalog, table_path
 from screenlytics.plans import (
     approx,
     basics,
@@ -30,11 +30,15 @@ from screenlytics.plans import (
     series,
     titles,
 )
-from screenlytics.session import work_dir
+from screenlytics.session import output_dir
+from screenlytics.sources.sinks import write_csv
 from screenlytics.streaming import snapshots
+from screenlytics.streaming.state import is_folder
 
 # The feed table's file inside a folder of tables.
 FEED_FILE = "rating_snapshots.parquet"
+# A backlog of part files is taken this many at a time.
+FILES_PER_BATCH = 1000
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,15 +53,30 @@ def over_catalog(report: Callable[[Catalog], DataFrame]) -> Job:
     return job
 
 
+def report_job(report: Callable[[Catalog], DataFrame]) -> Job:
+    """Turn a report into a job that also writes it as CSV, to the report's own output folder.
+
+    The report is computed once: its rows are kept in the executors' memory or disks for the caller.
+    """
+
+    @functools.wraps(report)
+    def job(spark: SparkSession, directory: str) -> DataFrame:
+        rows = report(load_catalog(spark, directory)).persist()
+        write_csv(rows, output_dir(spark, f"reports/{report.__name__}", directory))
+        return rows
+
+    return job
+
+
 # Title selections and yearly counts.
-horror_movie_ratings = over_catalog(titles.horror_movie_ratings)
-acclaimed_titles = over_catalog(titles.acclaimed_titles)
-yearly_movie_counts = over_catalog(titles.yearly_movie_counts)
-yearly_best_movies = over_catalog(titles.yearly_best_movies)
-most_translated_titles = over_catalog(titles.most_translated_titles)
-lowest_rated_movies = over_catalog(titles.lowest_rated_movies)
-recent_panned_movies = over_catalog(titles.recent_panned_movies)
-yearly_documentary_counts = over_catalog(titles.yearly_documentary_counts)
+horror_movie_ratings = report_job(titles.horror_movie_ratings)
+acclaimed_titles = report_job(titles.acclaimed_titles)
+yearly_movie_counts = report_job(titles.yearly_movie_counts)
+yearly_best_movies = report_job(titles.yearly_best_movies)
+most_translated_titles = report_job(titles.most_translated_titles)
+lowest_rated_movies = report_job(titles.lowest_rated_movies)
+recent_panned_movies = report_job(titles.recent_panned_movies)
+yearly_documentary_counts = report_job(titles.yearly_documentary_counts)
 cast_size_distribution = over_catalog(titles.cast_size_distribution)
 original_title_differences = over_catalog(titles.original_title_differences)
 decade_type_rollup = over_catalog(titles.decade_type_rollup)
@@ -67,14 +86,14 @@ writer_director_overlap = over_catalog(titles.writer_director_overlap)
 title_language_coverage = over_catalog(titles.title_language_coverage)
 
 # Careers.
-performer_weighted_ranking = over_catalog(people.performer_weighted_ranking)
-longest_movie_writing_credits = over_catalog(people.longest_movie_writing_credits)
-small_filmography_directors = over_catalog(people.small_filmography_directors)
-actor_title_counts = over_catalog(people.actor_title_counts)
-director_mean_ratings = over_catalog(people.director_mean_ratings)
-performer_debut_cohorts = over_catalog(people.performer_debut_cohorts)
-long_drama_actor_counts = over_catalog(people.long_drama_actor_counts)
-young_debut_ratings = over_catalog(people.young_debut_ratings)
+performer_weighted_ranking = report_job(people.performer_weighted_ranking)
+longest_movie_writing_credits = report_job(people.longest_movie_writing_credits)
+small_filmography_directors = report_job(people.small_filmography_directors)
+actor_title_counts = report_job(people.actor_title_counts)
+director_mean_ratings = report_job(people.director_mean_ratings)
+performer_debut_cohorts = report_job(people.performer_debut_cohorts)
+long_drama_actor_counts = report_job(people.long_drama_actor_counts)
+young_debut_ratings = report_job(people.young_debut_ratings)
 known_for_titles = over_catalog(people.known_for_titles)
 profession_counts = over_catalog(people.profession_counts)
 person_career_summary = over_catalog(people.person_career_summary)
@@ -86,22 +105,22 @@ posthumous_credits = over_catalog(people.posthumous_credits)
 decade_top_performers = over_catalog(people.decade_top_performers)
 
 # Genres.
-genre_mean_ratings = over_catalog(genres.genre_mean_ratings)
-genre_best_movie = over_catalog(genres.genre_best_movie)
-genre_pair_counts = over_catalog(genres.genre_pair_counts)
-genre_most_voted_movies = over_catalog(genres.genre_most_voted_movies)
+genre_mean_ratings = report_job(genres.genre_mean_ratings)
+genre_best_movie = report_job(genres.genre_best_movie)
+genre_pair_counts = report_job(genres.genre_pair_counts)
+genre_most_voted_movies = report_job(genres.genre_most_voted_movies)
 genre_year_counts = over_catalog(genres.genre_year_counts)
 weighted_genre_ratings = over_catalog(genres.weighted_genre_ratings)
 runtime_by_genre = over_catalog(genres.runtime_by_genre)
 genre_pair_lift = over_catalog(genres.genre_pair_lift)
 
 # Pairs of people.
-writer_director_partners = over_catalog(collaborations.writer_director_partners)
-frequent_costars = over_catalog(collaborations.frequent_costars)
+writer_director_partners = report_job(collaborations.writer_director_partners)
+frequent_costars = report_job(collaborations.frequent_costars)
 
 # Series.
-season_mean_ratings = over_catalog(series.season_mean_ratings)
-series_episode_counts = over_catalog(series.series_episode_counts)
+season_mean_ratings = report_job(series.season_mean_ratings)
+series_episode_counts = report_job(series.series_episode_counts)
 series_season_summary = over_catalog(series.series_season_summary)
 season_rating_change = over_catalog(series.season_rating_change)
 episode_numbering_audit = over_catalog(series.episode_numbering_audit)
@@ -114,14 +133,20 @@ title_genre_rows = over_catalog(relations.title_genre_rows)
 crew_credit_rows = over_catalog(relations.crew_credit_rows)
 
 # Profiles.
-preview_tables = over_catalog(profile.preview_tables)
+
+def preview_tables(spark: SparkSession, directory: str) -> DataFrame:
+    """A few sample rows of every table, as stored."""
+    return profile.preview_tables(load_catalog(spark, directory, clean_markers=False))
+
+
 profile_row_counts = over_catalog(profile.profile_row_counts)
 profile_numeric = over_catalog(profile.profile_numeric)
 
 
 def profile_schema(spark: SparkSession, directory: str) -> DataFrame:
     """Every column of every table with its position, type and nullability."""
-    return profile.profile_schema(spark, load_catalog(spark, directory))
+    stored = {name: spark.read.parquet(table_path(directory, name)) for name in load_catalog(spark, directory)}
+    return profile.profile_schema(spark, Catalog(stored))
 
 
 # Load checks.
@@ -130,28 +155,28 @@ dangling_reference_audit = over_catalog(quality.dangling_reference_audit)
 
 def catalog_quality_audit(spark: SparkSession, directory: str) -> DataFrame:
     """Quarantine rule violations, write clean typed tables, and return the counts."""
-    return quality.write_quarantined_catalog(load_catalog(spark, directory), work_dir(spark, "quality"))
+    return quality.write_quarantined_catalog(load_catalog(spark, directory), output_dir(spark, "quality", directory))
 
 
 def dedupe_repeated_rows(spark: SparkSession, directory: str) -> DataFrame:
     """Write every table without repeated rows and return rows in, out and removed."""
-    return quality.write_deduplicated_catalog(load_catalog(spark, directory), work_dir(spark, "dedupe"))
+    return quality.write_deduplicated_catalog(load_catalog(spark, directory), output_dir(spark, "dedupe", directory))
 
 
 # Loading jobs.
 def ingest_catalog(spark: SparkSession, directory: str) -> DataFrame:
     """Load the raw tables, resolve null markers and write typed tables."""
-    return ingest.ingest_catalog(spark, directory, work_dir(spark, "ingest"))
+    return ingest.ingest_catalog(spark, directory, output_dir(spark, "ingest", directory))
 
 
 def tsv_round_trip(spark: SparkSession, directory: str) -> DataFrame:
     """Write every table as tab-separated text and check it reads back unchanged."""
-    return ingest.tsv_round_trip(spark, directory, work_dir(spark, "tsv"))
+    return ingest.tsv_round_trip(spark, directory, output_dir(spark, "tsv", directory))
 
 
 def report_export_batch(spark: SparkSession, directory: str) -> DataFrame:
     """Run every report and write each to its own CSV folder."""
-    return batch.export_reports(spark, load_catalog(spark, directory), work_dir(spark, "reports"))
+    return batch.export_reports(spark, load_catalog(spark, directory), output_dir(spark, "report-batch", directory))
 
 
 # Graphs.
@@ -173,7 +198,10 @@ snapshot_ratings_reconcile = over_catalog(feed.snapshot_ratings_reconcile)
 
 # The rating snapshot feed, streamed in arrival order from the folder's feed file.
 def _stream(job_class: type[snapshots.FeedJob], spark: SparkSession, directory: str) -> DataFrame:
-    job = job_class(spark, work_dir(spark, f"feed/{job_class.name}"))
+    job = job_class(spark, output_dir(spark, f"feed/{job_class.name}", directory))
+    path = f"{directory.rstrip('/')}/{FEED_FILE}"
+    if is_folder(spark, path):
+        return snapshots.run_to_end(job, path, max_files_per_trigger=FILES_PER_BATCH)
     return snapshots.run_to_end(job, directory, pattern=FEED_FILE)
 
 
@@ -249,7 +277,7 @@ array_pair_combinations = over_catalog(basics.array_pair_combinations)
 
 def scan_typed_tsv(spark: SparkSession, directory: str) -> DataFrame:
     """Write titles in the source's text format and read them back with the declared schema."""
-    return basics.scan_typed_tsv(spark, directory, work_dir(spark, "scan"))
+    return basics.scan_typed_tsv(spark, directory, output_dir(spark, "scan", directory))
 
 
 def load_catalog_summary(spark: SparkSession, directory: str) -> DataFrame:
@@ -259,4 +287,4 @@ def load_catalog_summary(spark: SparkSession, directory: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, directory: str) -> DataFrame:
     """Write a report with a list column as CSV and read it back."""
-    return basics.sink_csv(spark, load_catalog(spark, directory), work_dir(spark, "csv"))
+    return basics.sink_csv(spark, load_catalog(spark, directory), output_dir(spark, "csv", directory))

@@ -21,13 +21,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any
-    direction). Minimum labels spread one hop per round, and each round also
-    follows labels to their own labels (pointer jumping), so long chains close
-    in a logarithmic number of rounds. Returns ``node``, ``component``.
+    direction). Each round a node takes the smallest label among its neighbours
+    and passes it on to the node its old label names; labels then follow their
+    own labels. So whole groups join at once, and long chains close in few
+    rounds. Runs until nothing changes. Returns ``node``, ``component``.
     """
     checkpoint_dir(nodes.sparkSession)
     e = undirected(edges).checkpoint()
@@ -38,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .withColumn("label", F.col("node"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         offered = (
             e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
             .groupBy("src")
@@ -47,6 +48,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         spread = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
             "node", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        # the saved round keeps the two uses below from computing it twice
+        spread = spread.checkpoint()
+        passed_on = spread.groupBy(F.col("before").alias("node")).agg(F.min("label").alias("passed"))
+        spread = spread.join(passed_on, "node", "left").select("node", "before", F.least("label", F.coalesce("passed", "label")).alias("label"))
         jumped = spread.join(
             spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label"
         ).select("node", "before", F.least("label", "label_of_label").alias("label"))
@@ -59,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.select("node", F.col("label").alias("component"))
 
 
-def bfs_hops(adjacency: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(adjacency: DataFrame, source: str) -> DataFrame:
     """Fewest hops from ``source`` to every reachable node of a bipartite graph.
 
     ``adjacency`` holds (node, via) rows: two nodes are neighbours when they
@@ -75,7 +80,7 @@ def bfs_hops(adjacency: DataFrame, source: str, max_rounds: int = 10_000) -> Dat
     reached = frontier
     seen_via = links.limit(0).select("via")
     hops = 0
-    while frontier.limit(1).count() > 0 and hops < max_rounds:
+    while frontier.limit(1).count() > 0:
         hops += 1
         vias = links.join(frontier.select("node"), "node").select("via").distinct().join(seen_via, "via", "left_anti")
         vias = vias.checkpoint()
@@ -96,7 +101,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 5e-4,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Damped random-walk rank of every node with at least one edge.
 
@@ -119,7 +123,7 @@ def pagerank(
     base = (1.0 - damping) / n
     ranks = degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint()
     limit = tolerance * base * (1.0 - damping) / damping
-    for _ in range(max_rounds):
+    while True:
         incoming = (
             weighted.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy("dst")

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def export_reports(
         try:
             write_csv(reports[name](cat), f"{out_dir}/{name}")
             return True
-        except (MissingTableError, PySparkException) as exc:
+        except (MissingTableError, PySparkException, Py4JError) as exc:
             log.warning("report %s failed: %s", name, exc)
             return False
 

@@ -23,7 +23,7 @@ from screenlytics.plans.sql_prelude import CLEAN_VIEWS
 
 SECONDS_PER_DAY = 86_400
 # Longest quiet gap inside one observation session: seven days, in seconds.
-SESSION_GAP_SECONDS = 7 * SECONDS_PER_DAY
+SESSION_GAP_MICROS = 7 * 86_400 * 1_000_000
 
 
 def rating_reason() -> Column:
@@ -196,7 +196,7 @@ def observation_chunks(observations: DataFrame) -> DataFrame:
     Two observations in one slice are less than seven days apart, so a slice
     never contains a session break; breaks can only fall between slices.
     """
-    chunk = F.floor(F.unix_seconds("snapshot_at") / SESSION_GAP_SECONDS).cast("long")
+    chunk = F.floor(F.unix_micros("snapshot_at") / SESSION_GAP_MICROS).cast("long")
     return observations.groupBy("tconst", chunk.alias("chunk")).agg(
         F.min("snapshot_at").alias("first_at"),
         F.max("snapshot_at").alias("last_at"),
@@ -211,9 +211,9 @@ def sessions_from_chunks(chunks: DataFrame) -> DataFrame:
     per title, never the observations themselves.
     """
     w = Window.partitionBy("tconst").orderBy("chunk")
-    gap = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(w))
+    gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(w))
     starts = chunks.withColumn(
-        "__new", F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS), F.lit(1)).otherwise(F.lit(0))
+        "__new", F.when(gap.isNull() | (gap > SESSION_GAP_MICROS), F.lit(1)).otherwise(F.lit(0))
     )
     numbered = starts.withColumn("__session", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("tconst", "__session").agg(

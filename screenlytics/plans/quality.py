@@ -86,40 +86,33 @@ def catalog_quality_audit(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:
 def quarantine_table(df: DataFrame, table: str, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a table into clean rows and quarantined rows tagged with their rule.
 
-    Copies of a row beyond the first go to 'repeated_row'; among distinct rows
-    sharing a key, all but the smallest go to 'repeated_key'; a null key or a
-    value rule quarantines the row under the first rule it fails. Everything is
-    aggregate-based, so a hot key or a hot repeated row is combined map-side.
+    A row with a null key column or a value outside its rules is quarantined
+    under the first rule it fails. Of the valid rows that share a key, the
+    smallest is clean and the others go to 'repeated_key'. A row delivered more
+    than once is judged once; its further deliveries are one row of
+    'repeated_row'. The column ``copies`` says how many deliveries a quarantined
+    row stands for, so clean rows plus copies are all the rows delivered.
     """
     keys = list(KEYS[table])
     cols = df.columns
     groups = _distinct_rows(df) if groups is None else groups
-    copies = groups.where(F.col(_N) > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col(_N))).alias("__copy")
-    ).select(*cols, F.lit("repeated_row").alias("rule"))
-
-    keyed = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    others = [c for c in cols if c not in keys]
-    # the smallest distinct row of each key is kept; a join on the key alone
-    # (one chosen row per key) marks it, comparing the rest as one struct
-    row = F.struct(*[F.col(c) for c in others])
-    chosen = keyed.groupBy(*keys).agg(F.min(row).alias("__first"))
-    marked = keyed.join(chosen, keys).select(*cols, row.eqNullSafe(F.col("__first")).alias("__chosen"))
-    repeated_key = marked.where(~F.col("__chosen")).select(*cols, F.lit("repeated_key").alias("rule"))
-    candidates = marked.where(F.col("__chosen")).select(*cols)
-    null_key = groups.where(F.col(keys[0]).isNull()).select(*cols)
-
-    # the first rule (in declaration order) a row fails names its quarantine
-    rule_col = F.lit(None).cast("string")
-    for name, predicate in reversed(list(value_rules(table).items())):
-        rule_col = F.when(predicate, F.lit(name)).otherwise(rule_col)
-    checked = candidates.select(*cols, rule_col.alias("rule"))
-    clean = checked.where(F.col("rule").isNull()).select(*cols)
-    failed = checked.where(F.col("rule").isNotNull())
-    quarantined = copies.unionByName(repeated_key).unionByName(failed).unionByName(
-        null_key.select(*cols, F.lit("null_key").alias("rule"))
-    )
-    return clean, quarantined.select(F.lit(table).alias("table_name"), *cols, "rule")
+    one = F.lit(1).cast("long").alias("copies")
+    rule = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.lit("null_key"))
+    for name, predicate in value_rules(table).items():
+        rule = rule.when(predicate, F.lit(name))
+    judged = groups.select(*cols, _N, rule.alias("rule"))
+    failed = judged.where(F.col("rule").isNotNull()).select(*cols, "rule", one)
+    valid = judged.where(F.col("rule").isNull()).select(*cols)
+
+    # one chosen row per key, compared with the others as one struct
+    row = F.struct(*[F.col(c) for c in cols if c not in keys])
+    chosen = valid.groupBy(*keys).agg(F.min(row).alias("__first"))
+    marked = valid.join(chosen, keys).select(*cols, row.eqNullSafe(F.col("__first")).alias("__chosen"))
+    clean = marked.where("__chosen").select(*cols)
+    repeated_key = marked.where("not __chosen").select(*cols, F.lit("repeated_key").alias("rule"), one)
+    repeated_row = groups.where(F.col(_N) > 1).select(*cols, F.lit("repeated_row").alias("rule"), (F.col(_N) - 1).cast("long").alias("copies"))
+    quarantined = failed.unionByName(repeated_key).unionByName(repeated_row)
+    return clean, quarantined.select(F.lit(table).alias("table_name"), *cols, "rule", "copies")
 
 
 def write_quarantined_catalog(cat: Catalog, out_dir: str, tables=CATALOG_TABLES) -> DataFrame:

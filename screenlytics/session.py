@@ -1,15 +1,15 @@
 """Where jobs keep intermediate and output data on the cluster.
 
-Iterative jobs cut their lineage with reliable checkpoints, and jobs that
-write tables default to a folder under the same shared location: the
-directory the session names in ``spark.checkpoint.dir``. On a cluster the
-caller must configure it; only a single-machine session (``local`` master),
-where every task shares one disk, falls back to a fresh temporary folder.
+Iterative jobs cut their lineage with reliable checkpoints in the shared folder that
+the session names in ``spark.checkpoint.dir``. Jobs that write tables keep them at a
+known place below it, one folder per job and source, so a rerun replaces its earlier
+output and a stopped stream resumes. A session may name another place for these in
+``spark.screenlytics.output.dir``. Without either setting, both go under the warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -35,26 +35,28 @@ def in_parallel(fn: Callable[[T], R], items: Iterable[T], parallelism: int = 4)
         return list(pool.map(fn, items))
 
 
-class CheckpointDirMissing(RuntimeError):
-    pass
+def _shared_folder(spark: SparkSession) -> str:
+    """The configured checkpoint folder, or one in the warehouse, which every executor reaches too."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, or an error when none is set."""
+    """The session's checkpoint folder, set from its configuration if it isn't yet."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="screenlytics-"))
-        return sc.getCheckpointDir()
-    raise CheckpointDirMissing(
-        "set spark.checkpoint.dir to a folder every executor can reach (for example on HDFS or S3)"
-    )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_shared_folder(spark))
+    return sc.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job's output for one source folder: the same for every run."""
+    base = spark.conf.get("spark.screenlytics.output.dir", None)
+    if not base:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        base = f"{(configured or _shared_folder(spark)).rstrip('/')}/screenlytics"
+    name = source.rstrip("/")
+    return f"{base.rstrip('/')}/{job}/{name.rpartition('/')[2]}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

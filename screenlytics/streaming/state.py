@@ -16,7 +16,6 @@ output instead of applying the batch twice:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of part files, not a single file, stands at ``path``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 class KeyLog:
     """Append-only set of rows unique by ``keys``, partitioned by ``partition_col``.
 
@@ -53,9 +58,9 @@ class KeyLog:
         self.schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
 
     def read(self, before: int | None = None) -> DataFrame:
-        try:
+        if is_folder(self.spark, self.path):
             df = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        else:
             df = self.spark.createDataFrame([], self.schema)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < before)
@@ -65,8 +70,8 @@ class KeyLog:
         """Rows of this batch whose key no earlier batch recorded; records them.
 
         ``batch_rows`` should hold one row per key (pure key logs are made
-        distinct here). A replayed batch may append its rows twice; readers
-        treat the log as a set, so the repeat changes nothing.
+        distinct here). Each batch has its own partitions, which a replay of
+        the batch replaces.
         """
         rows = batch_rows.select(*self.columns)
         keys = rows.distinct() if self.keys == self.columns else rows.dropDuplicates(self.keys)
@@ -77,9 +82,9 @@ class KeyLog:
         new = keys.join(seen.select(*self.keys), self.keys, "left_anti").persist()
         (
             new.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-            .repartition(self.partition_col)
-            .write.mode("append")
-            .partitionBy(self.partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition_col, BATCH_COL)
             .parquet(self.path)
         )
         return new
