@@ -7,6 +7,9 @@ write files put them under the session's shared checkpoint folder and read them
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,19 @@ from screenlytics.session import work_dir
 END_OF_FILE_TEXT = 2
 
 
+def find_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package from where it was imported here.
+
+    This covers workers that see the same folders. For others, ship the package with ``--py-files``.
+    """
+    root, env = str(Path(__file__).parents[2]), spark.sparkContext.environment
+    paths = env.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(filter(None, [root, *paths]))
+
+
 def table(spark: SparkSession, directory: str, name: str) -> DataFrame:
+    find_package(spark)
     return spark.read.parquet(f"{directory}/{name}.parquet")
 
 
