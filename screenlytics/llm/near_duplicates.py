@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlytics.llm.components import connected_components
@@ -25,16 +25,17 @@ DOCS_PER_BATCH = 500
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
-# Of 128 one-bit minima, a pair of similarity 0.8 differs in 13 on average, with a standard
-# deviation of 3.4. Beyond this it isn't compared further.
-MOST_BITS_APART = 38
+# Of two-bit digests of 128 minima, a pair of similarity 0.8 differs in 19 on average. It differs in
+# more than this with probability 5e-8, and is then not compared further.
+MOST_APART = 43
 # With how many members of a bucket its others are compared, step by step, before all.
-FIRST_MEMBERS = (1, 8, 64)
+FIRST_MEMBERS = (1, 16)
 
-CLASS_SCHEMA = "doc_id long, class binary, n_shingles long"
-MEMBER_COLUMNS = ["turn", "doc_id", "n_shingles", "sketch_1", "sketch_2", "band"]
+SKETCHES = ["low_1", "low_2", "high_1", "high_2"]
+SIGNATURE_SCHEMA = f"doc_id long, class binary, n_shingles long, {', '.join(f'{s} long' for s in SKETCHES)}, bands array<long>"
+MEMBER_COLUMNS = ["turn", "doc_id", "n_shingles", *SKETCHES, "band"]
 MEMBER_SCHEMA = ", ".join(f"{c} long" for c in MEMBER_COLUMNS)
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, sketch_1 long, sketch_2 long, bands array<long>"
+PAIR_SCHEMA = "a long, b long"
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -46,38 +47,28 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _classes(docs: DataFrame, width: int) -> DataFrame:
-    """Each document with a digest of its shingle set; null for an empty one."""
-
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(s), hashlib.blake2b(s, digest_size=16).digest() if len(s) else None) for s in shingle_sets(batch.column("text").to_pylist(), width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([d for _, d in sets], pa.binary()), pa.array([n for n, _ in sets], pa.int64())], ["doc_id", "class", "n_shingles"]
-            )
-
-    return docs.mapInArrow(digested, CLASS_SCHEMA)
-
-
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's sketch and band keys."""
+    """Each document with a digest of its shingle set (null for an empty one), a sketch and its band keys."""
     numbers = np.arange(BANDS, dtype=np.uint64)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_BATCH):
                 some = batch.slice(at, DOCS_PER_BATCH)
-                sizes, minima = zip(*((len(s), _signature(s)) for s in shingle_sets(some.column("text").to_pylist(), width)))
+                digests, sizes, minima = [], [], []
+                for shingles in shingle_sets(some.column("text").to_pylist(), width):
+                    digests.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
+                    sizes.append(len(shingles))
+                    minima.append(_signature(shingles))
                 minima = mixed(np.array(minima))
-                sketches = np.packbits((minima & np.uint64(1)).astype(bool), axis=1).view("<i8")
+                bits = np.concatenate([minima & np.uint64(1), minima >> np.uint64(1) & np.uint64(1)], axis=1)
+                sketches = np.packbits(bits.astype(bool), axis=1).view("<i8")
                 keys = mixed(numbers)
                 for row in range(ROWS):
                     keys = mixed(keys * np.uint64(31) + minima[:, row::ROWS])
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view("i8")))
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sketches[:, 0].copy()), pa.array(sketches[:, 1].copy()), bands],
-                    ["doc_id", "n_shingles", "sketch_1", "sketch_2", "bands"],
-                )
+                columns = [some.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), *(pa.array(s.copy()) for s in sketches.T), bands]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "class", "n_shingles", *SKETCHES, "bands"])
 
     return docs.mapInArrow(signed, SIGNATURE_SCHEMA)
 
@@ -97,20 +88,21 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
-def _alike(percent: int):
+def _alike(percent: int) -> Column:
     """Whether members ``l`` and ``r`` of a bucket may be similar, from their sizes and sketches."""
     smaller, larger = F.least("l.n_shingles", "r.n_shingles"), F.greatest("l.n_shingles", "r.n_shingles")
-    apart = sum(F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in ("sketch_1", "sketch_2"))
-    return (100 * smaller >= percent * larger) & (apart <= MOST_BITS_APART)
+    differ = lambda name: F.col(f"l.{name}").bitwiseXOR(F.col(f"r.{name}"))
+    apart = sum(F.bit_count(differ(f"low_{i}").bitwiseOR(differ(f"high_{i}"))) for i in (1, 2))
+    return (100 * smaller >= percent * larger) & (apart <= MOST_APART)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar, stored at ``path``."""
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    sized = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
+    sized = pairs.join(x, "a").join(y, "b").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
     sized.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").write.parquet(path)
-    return pairs.sparkSession.read.schema("a long, b long").parquet(path)
+    return pairs.sparkSession.read.schema(PAIR_SCHEMA).parquet(path)
 
 
 def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -122,36 +114,37 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
     texts have none and are groups of their own. Document ids are unique and not null; a null one
     is never linked. Other columns are ignored. Results of the steps are kept in the shared folder ``scratch``.
 
-    The members of a bucket are compared with one of them first. Those that this leaves outside its group are
-    compared with a few more members, then with some more, and what still stands apart with
-    all. So no link inside a bucket is missed, while a large group of copies, each of them similar
-    to many others, costs a few comparisons a member.
+    The members of a bucket are compared with one of them first. Those that this leaves outside
+    its group are compared with a few more members, and what still stands apart with all. No
+    pair is compared twice. So no link inside a bucket is missed, while a large group of copies,
+    each of them similar to many others, costs a few comparisons a member.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    _classes(docs, width).write.parquet(f"{scratch}/classes")
-    classes = spark.read.schema(CLASS_SCHEMA).parquet(f"{scratch}/classes")
+    _signatures(docs, width).write.parquet(f"{scratch}/signatures")
+    signatures = spark.read.schema(SIGNATURE_SCHEMA).parquet(f"{scratch}/signatures")
+    classes = signatures.select("doc_id", "class", "n_shingles")
     classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").select("class", "first_id").write.parquet(f"{scratch}/copied")
     copied = spark.read.schema("class binary, first_id long").parquet(f"{scratch}/copied")
     copies = classes.join(copied, "class").where("doc_id > first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     copies.write.parquet(f"{scratch}/copies")
-    copies = spark.read.schema("a long, b long").parquet(f"{scratch}/copies")
+    copies = spark.read.schema(PAIR_SCHEMA).parquet(f"{scratch}/copies")
 
-    different = docs.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    _signatures(different, width).where("n_shingles > 0").write.parquet(f"{scratch}/signatures")
-    signatures = spark.read.schema(SIGNATURE_SCHEMA).parquet(f"{scratch}/signatures")
+    different = signatures.where("n_shingles > 0").join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     # A random order, the same in all buckets, so that buckets of one group share their first members.
-    members = signatures.select(F.xxhash64("doc_id").alias("turn"), "doc_id", "n_shingles", "sketch_1", "sketch_2", F.explode("bands").alias("band"))
+    members = different.select(F.xxhash64("doc_id").alias("turn"), "doc_id", "n_shingles", *SKETCHES, F.explode("bands").alias("band"))
     members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band").write.parquet(f"{scratch}/buckets")
     members.join(spark.read.schema("band long").parquet(f"{scratch}/buckets"), "band", "left_semi").select(*MEMBER_COLUMNS).write.parquet(f"{scratch}/members")
     members = spark.read.schema(MEMBER_SCHEMA).parquet(f"{scratch}/members")
-    _sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{scratch}/sets")
+    members.select("doc_id").distinct().write.parquet(f"{scratch}/compared")
+    compared = spark.read.schema("doc_id long").parquet(f"{scratch}/compared")
+    _sets(docs.join(compared, "doc_id", "left_semi"), width).write.parquet(f"{scratch}/sets")
     sets = spark.read.schema("doc_id long, shingles array<long>").parquet(f"{scratch}/sets")
 
     place = F.row_number().over(Window.partitionBy("band").orderBy("turn", "doc_id"))
     members.withColumn("place", place).where(F.col("place") <= FIRST_MEMBERS[-1]).write.parquet(f"{scratch}/first")
     first = spark.read.schema(f"{MEMBER_SCHEMA}, place int").parquet(f"{scratch}/first")
-    links, apart = None, members.withColumn("component", F.col("doc_id"))
+    links, tried, apart = None, None, members.withColumn("component", F.col("doc_id"))
     for step, others in enumerate([*FIRST_MEMBERS, None]):
         if links is not None:
             connected_components(links).withColumnRenamed("node", "doc_id").write.parquet(f"{scratch}/groups-{step}")
@@ -164,7 +157,10 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
         else:
             grouped = first.where("place = 1").withColumn("component", F.col("doc_id"))
         met = apart.alias("l").join(grouped.alias("r"), "band").where((F.col("l.component") != F.col("r.component")) & _alike(percent))
-        pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+        pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+        (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).write.parquet(f"{scratch}/pairs-{step}")
+        pairs = spark.read.schema(PAIR_SCHEMA).parquet(f"{scratch}/pairs-{step}")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = _links(pairs, sets, percent, f"{scratch}/links-{step}")
         links = found if links is None else links.unionByName(found)
 
