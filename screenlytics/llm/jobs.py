@@ -80,7 +80,7 @@ def near_duplicates(spark: SparkSession, directory: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, directory: str) -> DataFrame:
     """What each document loses when all repeated passages of 400 bytes go."""
-    return remove_repeats(table(spark, directory, "documents"), work_dir(spark, "llm/repeats")).drop("kept_text")
+    return remove_repeats(table(spark, directory, "documents"), work_dir(spark, "llm/repeats")).drop("kept_text", "others")
 
 
 def document_quality(spark: SparkSession, directory: str) -> DataFrame:

@@ -12,12 +12,13 @@ may start from; these alone are then held against each other, window by window.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenlytics.llm.hashing import part_hashes, prefix_sums
 
@@ -26,7 +27,7 @@ LENGTH = 400
 # take more suffixes.
 PREFIX = 160
 DOCS_PER_BATCH = 500
-SAMPLE_SCHEMA = "doc_id long, doc_key long, n_bytes long, sha256 string, prefixes array<long>, spans array<long>, firsts array<int>, lasts array<int>"
+SAMPLE_SCHEMA = "doc_key long, prefixes array<long>, spans array<long>, firsts array<int>, lasts array<int>"
 ARRAY_SCHEMA = "prefix long, copies long"
 ANCHOR_SCHEMA = "doc_key long, prefix long, span long, first int, last int"
 
@@ -71,8 +72,7 @@ def _sample(docs: DataFrame, length: int, prefix: int) -> DataFrame:
                 texts = [(t or "").encode() for t in some.column("text").to_pylist()]
                 found = list(zip(*(sampled_suffixes(np.frombuffer(t, np.uint8), length, prefix) for t in texts)))
                 lists = [_lists(parts, kind) for parts, kind in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
-                whole = [pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(t).hexdigest() for t in texts])]
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("doc_key"), *whole, *lists], [c.split()[0] for c in SAMPLE_SCHEMA.split(", ")])
+                yield pa.RecordBatch.from_arrays([some.column("doc_key"), *lists], [c.split()[0] for c in SAMPLE_SCHEMA.split(", ")])
 
     return docs.mapInArrow(sampled, SAMPLE_SCHEMA)
 
@@ -129,20 +129,47 @@ def _without(text: bytes, firsts: list[int], ends: list[int]) -> tuple[bytes, in
     return np.frombuffer(text, np.uint8)[kept].tobytes(), runs
 
 
-def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches: int = 4) -> DataFrame:
+def _cleaned(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text, others, firsts, ends) without the given parts of its text."""
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCS_PER_BATCH):
+                some = batch.slice(at, DOCS_PER_BATCH)
+                sizes, removed, runs, sums, left = [], [], [], [], []
+                for text, firsts, ends in zip(*(some.column(c).to_pylist() for c in ("text", "firsts", "ends"))):
+                    data = (text or "").encode()
+                    kept, n = _without(data, firsts, ends) if firsts else (data, 0)
+                    sizes.append(len(data))
+                    removed.append(len(data) - len(kept))
+                    runs.append(n)
+                    sums.append(hashlib.sha256(kept).hexdigest())
+                    # What is left of a character that was cut isn't text.
+                    left.append(kept.decode(errors="ignore") if n else text)
+                counts = [pa.array(c, pa.int64()) for c in (sizes, removed, runs)]
+                columns = [some.column("doc_id"), *counts, pa.array(sums, pa.string()), pa.array(left, pa.string()), some.column("others")]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "others"])
+
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return docs.mapInArrow(cleaned, StructType([*schema.fields, docs.schema["others"]]))
+
+
+def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches: int = 4, carried: Sequence[str] = ()) -> DataFrame:
     """Take every passage of at least ``length`` bytes that occurs again out of ``docs`` (doc_id, text).
 
     A byte of a UTF-8 text goes if a string of ``length`` bytes that also starts anywhere else covers it,
     in another document or the same one. Overlapping strings count, and matches never cross
     documents. Returns for each row doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the remaining bytes)
-    and kept_text, the remaining text without parts of characters, or null where nothing was removed. Null and empty texts have no bytes. Rows that repeat a text repeat
-    all of it, also under one id. Other columns are ignored. ``batches`` is how many
+    and kept_text, the remaining text without parts of characters. Null and empty texts have no bytes and stay as they are.
+    Rows that repeat a text repeat all of it, also under one id. The columns named in ``carried`` come back
+    in the struct ``others`` (null if there are none); all else is ignored. ``batches`` is how many
     parts the documents arrive in; the result doesn't depend on it. ``scratch`` is a shared folder for
     the arrays and steps.
     """
+    others = F.struct(*carried) if carried else F.lit(None).cast("boolean")
     spark, prefix = docs.sparkSession, min(PREFIX, length)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    _sample(docs, length, prefix).write.parquet(f"{scratch}/samples")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), others.alias("others")).withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    _sample(docs.select("doc_key", "text"), length, prefix).write.parquet(f"{scratch}/samples")
     samples = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{scratch}/samples")
     arrays = SuffixArrays(spark, f"{scratch}/arrays")
     for batch in range(batches):
@@ -161,36 +188,14 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     mixed_prefixes = spans.groupBy("prefix").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1").select("prefix")
     compared = spans.join(mixed_prefixes, "prefix", "left_semi").select("one.*")
 
-    # The texts of all documents that may lose something.
-    there = docs.join(anchors.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    there.select("doc_key", "text").write.parquet(f"{scratch}/texts")
-    texts = spark.read.schema("doc_key long, text string").parquet(f"{scratch}/texts")
-    ranges = compared.groupBy("doc_key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    _window_hashes(texts.join(ranges, "doc_key"), length).write.parquet(f"{scratch}/windows")
+    compared.groupBy("doc_key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")).write.parquet(f"{scratch}/ranges")
+    ranges = spark.read.schema("doc_key long, firsts array<int>, lasts array<int>").parquet(f"{scratch}/ranges")
+    _window_hashes(docs.select("doc_key", "text").join(ranges, "doc_key"), length).write.parquet(f"{scratch}/windows")
     windows = spark.read.schema("doc_key long, starts array<int>, windows array<long>").parquet(f"{scratch}/windows")
     windows = windows.select("doc_key", F.inline(F.arrays_zip("starts", "windows"))).toDF("doc_key", "start", "window")
     windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window").write.parquet(f"{scratch}/repeated-windows")
     again = windows.join(spark.read.schema("window long").parquet(f"{scratch}/repeated-windows"), "window", "left_semi")
 
     parts = copied.select("doc_key", "first", (F.col("last") + length).alias("end")).unionByName(again.select("doc_key", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
-    parts = parts.groupBy("doc_key").agg(F.collect_list(F.struct("first", "end")).alias("parts")).select("doc_key", "parts.first", "parts.end")
-
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, texts, firsts, ends = (batch.column(c).to_pylist() for c in ("doc_key", "text", "first", "end"))
-            kept, runs = zip(*(_without(t.encode(), a, b) for t, a, b in zip(texts, firsts, ends)))
-            sums = [hashlib.sha256(k).hexdigest() for k in kept]
-            removed = [len(t.encode()) - len(k) for t, k in zip(texts, kept)]
-            # What is left of a character that was cut isn't text.
-            columns = [pa.array(keys), pa.array([k.decode(errors="ignore") for k in kept]), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(sums)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_key", "kept_text", "n_removed", "n_spans", "kept_sha256"])
-
-    changed = texts.join(parts, "doc_key").mapInArrow(cleaned, "doc_key long, kept_text string, n_removed long, n_spans long, kept_sha256 string")
-    return samples.select("doc_id", "doc_key", "n_bytes", "sha256").join(changed, "doc_key", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
-        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
-        "kept_text",
-    )
+    parts = parts.distinct().groupBy("doc_key").agg(F.collect_list(F.struct("first", "end")).alias("parts"))
+    return _cleaned(docs.join(parts, "doc_key", "left").select("doc_id", "text", "others", F.col("parts.first").alias("firsts"), F.col("parts.end").alias("ends")))

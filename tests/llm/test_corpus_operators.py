@@ -78,10 +78,17 @@ def test_repeats_match_all_windows(spark, tmp_path):
         kept = bytes(np.frombuffer(d, np.uint8)[~gone])
         expected.add((n, len(d), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()))
     for batches in (1, 5):
-        found = remove_repeats(_frame(spark, texts), f"{tmp_path}/{batches}", length, batches).drop("kept_text")
+        found = remove_repeats(_frame(spark, texts), f"{tmp_path}/{batches}", length, batches).drop("kept_text", "others")
         assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeats_leave_other_columns_and_unchanged_texts(spark, tmp_path):
+    rows = [(1, "a" * 30 + "bcd", "x"), (2, None, None), (3, "", "y"), (4, "short", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes string")
+    found = remove_repeats(docs, f"{tmp_path}/repeats", 20, carried=["n_bytes"])
+    assert sorted(found.select("doc_id", "kept_text", "others.n_bytes").collect()) == [(1, "bcd", "x"), (2, None, None), (3, "", "y"), (4, "short", "z")]
+
+
 def test_contamination_matches_all_windows(spark, tmp_path):
     texts = [*_texts(3), "A short-item, HERE", "É short item here"]
     items = [(1, texts[12]), (2, "short ITEM here"), (10, " ".join((texts[20] or "").split()[:20])), (3, None), (4, "--"), (1, texts[12])]
