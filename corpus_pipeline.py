@@ -38,12 +38,13 @@ def texts_without_repeats(spark: SparkSession, docs: DataFrame, directory: str)
 
     Documents keep their row even if no text is left.
     """
-    changed = remove_repeats(docs, work_dir(spark, "llm/pipeline-repeats")).where("kept_text is not null").dropDuplicates(["doc_id"])
-    cleaned = docs.join(changed.select("doc_id", "kept_text"), "doc_id", "left").withColumn("text", F.coalesce("kept_text", "text"))
-    if "n_chars" in docs.columns:
-        length = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-        cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    carried = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = remove_repeats(docs, work_dir(spark, "llm/pipeline-repeats"), carried=carried)
+    columns = {c: F.col("others").getField(c) for c in carried} | {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
+    if "n_chars" in columns:
+        length = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(F.char_length("kept_text"))
+        columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
