@@ -197,5 +197,5 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     again = windows.join(spark.read.schema("window long").parquet(f"{scratch}/repeated-windows"), "window", "left_semi")
 
     parts = copied.select("doc_key", "first", (F.col("last") + length).alias("end")).unionByName(again.select("doc_key", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
-    parts = parts.distinct().groupBy("doc_key").agg(F.collect_list(F.struct("first", "end")).alias("parts"))
+    parts = parts.groupBy("doc_key").agg(F.collect_set(F.struct("first", "end")).alias("parts"))
     return _cleaned(docs.join(parts, "doc_key", "left").select("doc_id", "text", "others", F.col("parts.first").alias("firsts"), F.col("parts.end").alias("ends")))
