@@ -16,6 +16,9 @@ from screenlytics.llm.near_duplicates import near_duplicate_groups
 from screenlytics.llm.repeated_text import remove_repeats
 from screenlytics.session import work_dir
 
+# A passage of more than fifty words is long, however few bytes they take.
+LONG_PASSAGE_WORDS = 51
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -34,12 +37,12 @@ def different_documents(spark: SparkSession, docs: DataFrame, directory: str) ->
 
 
 def texts_without_repeats(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Take long passages that occur more than once out of the texts.
+    """Take passages of over fifty words, or of 400 bytes, that occur more than once out of the texts.
 
     Documents keep their row even if no text is left.
     """
     carried = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cleaned = remove_repeats(docs, work_dir(spark, "llm/pipeline-repeats"), carried=carried)
+    cleaned = remove_repeats(docs, work_dir(spark, "llm/pipeline-repeats"), carried=carried, words=LONG_PASSAGE_WORDS)
     columns = {c: F.col("others").getField(c) for c in carried} | {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
     if "n_chars" in columns:
         length = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(F.char_length("kept_text"))

@@ -1,6 +1,7 @@
 """Long passages that occur more than once in a corpus, found with a family of suffix arrays.
 
-Suffixes are sampled: of every window of ``length`` bytes, the place whose next bytes have the
+A window is the shortest passage from its first byte that counts as long. Suffixes are
+sampled: of every window, the place whose next bytes have the
 least hash is chosen, so equal windows choose the same place wherever they stand. A suffix
 array holds the sampled suffixes of some documents, ordered by a digest of their first bytes,
 equal ones counted. New batches get arrays of their own; two arrays of the same size merge
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from screenlytics.llm.hashing import part_hashes, prefix_sums
+from screenlytics.llm.hashing import WHITE, mixed, part_hashes, prefix_sums
 
 LENGTH = 400
 # Bytes that a sampled suffix is ordered by. More of them leave fewer false candidates, and
@@ -32,31 +33,53 @@ ARRAY_SCHEMA = "prefix long, copies long"
 ANCHOR_SCHEMA = "doc_key long, prefix long, span long, first int, last int"
 
 
-def sampled_suffixes(data: np.ndarray, length: int, prefix: int) -> tuple[np.ndarray, ...]:
+def window_ends(data: np.ndarray, length: int, words: int | None) -> np.ndarray:
+    """Where the windows end that start at each byte of a text, for as many as end within it.
+
+    A window ends after ``length`` bytes, or with the last of ``words`` whole words if that comes first.
+    """
+    ends = np.arange(length, length + len(data))
+    if words:
+        white = np.concatenate([[True], WHITE[data], [True]])
+        starts = white[:-2] & ~white[1:-1]
+        word_ends = np.flatnonzero(~white[1:-1] & white[2:]) + 1
+        last = np.cumsum(starts) - starts + words - 1
+        full = np.count_nonzero(last < len(word_ends))
+        ends[:full] = np.minimum(ends[:full], word_ends[last[:full]])
+    return ends[: np.searchsorted(ends, len(data), "right")]
+
+
+def _least(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The least of the next ``sizes`` values from each place on, from minima of runs of doubling width."""
+    out, places = np.empty(len(sizes), values.dtype), np.arange(len(sizes))
+    levels = np.frexp(sizes)[1] - 1
+    for level in range(levels.max() + 1):
+        now, width = places[levels == level], 1 << level
+        out[now] = np.minimum(values[now], values[now + sizes[now] - width])
+        values = np.minimum(values[:-width], values[width:])
+    return out
+
+
+def sampled_suffixes(data: np.ndarray, length: int, prefix: int, words: int | None = None) -> tuple[np.ndarray, ...]:
     """The sampled suffixes of one text, each with the windows that chose it.
 
     Returns digests of each suffix's first bytes and of all the text its windows cover, and
     the first and last place where these windows start.
     """
-    if len(data) < length:
+    ends = window_ends(data, length, words)
+    if not len(ends):
         return tuple(np.empty(0, t) for t in ("i8", "i8", "i4", "i4"))
     sums = prefix_sums(data)
     places = np.arange(len(data) - prefix + 1)
     hashes = part_hashes(sums, places, places + prefix)
     # Of equal hashes the first is taken: its place fills the lower half.
     order = (hashes >> np.uint64(32) << np.uint64(32)) | places.astype(np.uint64)
-    # Minima of a sliding window, from minima towards both ends of blocks of its width.
-    width = length - prefix + 1
-    blocks = np.full(-(-len(order) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(order)] = order
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    behind = np.minimum.accumulate(blocks, 1).ravel()
-    windows = len(data) - length + 1
-    chosen = (np.minimum(ahead[:windows], behind[width - 1 : width - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype("i8")
+    chosen = (_least(order, ends - prefix + 1 - places[: len(ends)]) & np.uint64(0xFFFFFFFF)).astype("i8")
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    lasts = np.append(firsts[1:], windows) - 1
-    spans = part_hashes(sums, firsts, lasts + length)
+    lasts = np.append(firsts[1:], len(ends)) - 1
+    # Equal text has equal windows, unless a word goes on before or behind it.
+    shapes = (ends[firsts] - firsts << 32) + lasts - firsts
+    spans = part_hashes(sums, firsts, ends[lasts]) ^ mixed(shapes.astype(np.uint64))
     return hashes[chosen[firsts]].view("i8"), spans.view("i8"), firsts.astype("i4"), lasts.astype("i4")
 
 
@@ -64,13 +87,13 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts), kind))
 
 
-def _sample(docs: DataFrame, length: int, prefix: int) -> DataFrame:
+def _sample(docs: DataFrame, length: int, prefix: int, words: int | None) -> DataFrame:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_BATCH):
                 some = batch.slice(at, DOCS_PER_BATCH)
                 texts = [(t or "").encode() for t in some.column("text").to_pylist()]
-                found = list(zip(*(sampled_suffixes(np.frombuffer(t, np.uint8), length, prefix) for t in texts)))
+                found = list(zip(*(sampled_suffixes(np.frombuffer(t, np.uint8), length, prefix, words) for t in texts)))
                 lists = [_lists(parts, kind) for parts, kind in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
                 yield pa.RecordBatch.from_arrays([some.column("doc_key"), *lists], [c.split()[0] for c in SAMPLE_SCHEMA.split(", ")])
 
@@ -106,20 +129,21 @@ class SuffixArrays:
         return self._read(*(table for _, table in self.levels)).groupBy("prefix").agg(F.sum("copies").alias("copies")).where("copies > 1").select("prefix")
 
 
-def _window_hashes(docs: DataFrame, length: int) -> DataFrame:
+def _window_hashes(docs: DataFrame, length: int, words: int | None) -> DataFrame:
     """Hashes of all windows that start in the ranges of ``docs`` (doc_key, text, firsts, lasts)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, firsts, lasts in zip(*(batch.column(c).to_pylist() for c in ("doc_key", "text", "firsts", "lasts"))):
                 starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)])
-                windows = part_hashes(prefix_sums(np.frombuffer(text.encode(), np.uint8)), starts, starts + length)
+                data = np.frombuffer(text.encode(), np.uint8)
+                windows = part_hashes(prefix_sums(data), starts, window_ends(data, length, words)[starts])
                 yield pa.RecordBatch.from_arrays([pa.array([key]), _lists([starts], pa.int32()), _lists([windows.view("i8")], pa.int64())], ["doc_key", "starts", "windows"])
 
     return docs.mapInArrow(hashed, "doc_key long, starts array<int>, windows array<long>")
 
 
-def _without(text: bytes, firsts: list[int], ends: list[int]) -> tuple[bytes, int]:
+def _without(text: bytes, firsts: list[int], ends: np.ndarray) -> tuple[bytes, int]:
     """A text without the given parts, which may overlap, and how many runs were taken out."""
     change = np.zeros(len(text) + 1, "i8")
     np.add.at(change, firsts, 1)
@@ -129,17 +153,17 @@ def _without(text: bytes, firsts: list[int], ends: list[int]) -> tuple[bytes, in
     return np.frombuffer(text, np.uint8)[kept].tobytes(), runs
 
 
-def _cleaned(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, others, firsts, ends) without the given parts of its text."""
+def _cleaned(docs: DataFrame, length: int, words: int | None) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text, others, firsts, lasts) without the windows that start in the given ranges."""
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_BATCH):
                 some = batch.slice(at, DOCS_PER_BATCH)
                 sizes, removed, runs, sums, left = [], [], [], [], []
-                for text, firsts, ends in zip(*(some.column(c).to_pylist() for c in ("text", "firsts", "ends"))):
+                for text, firsts, lasts in zip(*(some.column(c).to_pylist() for c in ("text", "firsts", "lasts"))):
                     data = (text or "").encode()
-                    kept, n = _without(data, firsts, ends) if firsts else (data, 0)
+                    kept, n = _without(data, firsts, window_ends(np.frombuffer(data, np.uint8), length, words)[lasts]) if firsts else (data, 0)
                     sizes.append(len(data))
                     removed.append(len(data) - len(kept))
                     runs.append(n)
@@ -154,11 +178,12 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cleaned, StructType([*schema.fields, docs.schema["others"]]))
 
 
-def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches: int = 4, carried: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches: int = 4, carried: Sequence[str] = (), words: int | None = None) -> DataFrame:
     """Take every passage of at least ``length`` bytes that occurs again out of ``docs`` (doc_id, text).
 
     A byte of a UTF-8 text goes if a string of ``length`` bytes that also starts anywhere else covers it,
-    in another document or the same one. Overlapping strings count, and matches never cross
+    in another document or the same one. With ``words``, so does a shorter string of so many whole words
+    (between ASCII white space). Overlapping strings count, and matches never cross
     documents. Returns for each row doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the remaining bytes)
     and kept_text, the remaining text without parts of characters. Null and empty texts have no bytes and stay as they are.
     Rows that repeat a text repeat all of it, also under one id. The columns named in ``carried`` come back
@@ -168,8 +193,10 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     """
     others = F.struct(*carried) if carried else F.lit(None).cast("boolean")
     spark, prefix = docs.sparkSession, min(PREFIX, length)
+    if words:
+        prefix = min(prefix, 2 * words - 1)  # the shortest that so many words can be
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), others.alias("others")).withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    _sample(docs.select("doc_key", "text"), length, prefix).write.parquet(f"{scratch}/samples")
+    _sample(docs.select("doc_key", "text"), length, prefix, words).write.parquet(f"{scratch}/samples")
     samples = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{scratch}/samples")
     arrays = SuffixArrays(spark, f"{scratch}/arrays")
     for batch in range(batches):
@@ -190,12 +217,12 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
 
     compared.groupBy("doc_key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")).write.parquet(f"{scratch}/ranges")
     ranges = spark.read.schema("doc_key long, firsts array<int>, lasts array<int>").parquet(f"{scratch}/ranges")
-    _window_hashes(docs.select("doc_key", "text").join(ranges, "doc_key"), length).write.parquet(f"{scratch}/windows")
+    _window_hashes(docs.select("doc_key", "text").join(ranges, "doc_key"), length, words).write.parquet(f"{scratch}/windows")
     windows = spark.read.schema("doc_key long, starts array<int>, windows array<long>").parquet(f"{scratch}/windows")
     windows = windows.select("doc_key", F.inline(F.arrays_zip("starts", "windows"))).toDF("doc_key", "start", "window")
     windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window").write.parquet(f"{scratch}/repeated-windows")
     again = windows.join(spark.read.schema("window long").parquet(f"{scratch}/repeated-windows"), "window", "left_semi")
 
-    parts = copied.select("doc_key", "first", (F.col("last") + length).alias("end")).unionByName(again.select("doc_key", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
-    parts = parts.groupBy("doc_key").agg(F.collect_set(F.struct("first", "end")).alias("parts"))
-    return _cleaned(docs.join(parts, "doc_key", "left").select("doc_id", "text", "others", F.col("parts.first").alias("firsts"), F.col("parts.end").alias("ends")))
+    parts = copied.select("doc_key", "first", "last").unionByName(again.select("doc_key", F.col("start").alias("first"), F.col("start").alias("last")))
+    parts = parts.groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    return _cleaned(docs.join(parts, "doc_key", "left").select("doc_id", "text", "others", F.col("parts.first").alias("firsts"), F.col("parts.last").alias("lasts")), length, words)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.contamination import contamination
 from screenlytics.llm.near_duplicates import near_duplicate_groups
@@ -82,6 +83,33 @@ def test_repeats_match_all_windows(spark, tmp_path):
         assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeated_runs_of_words_match_all_windows(spark, tmp_path):
+    texts, length, words = [*_texts(6, 30), "ab" * 300, "a b " * 40, "x" + "a b " * 9], 90, 12
+    data = [(t or "").encode() for t in texts]
+    windows = []
+    for d in data:
+        found = [m.span() for m in re.finditer(rb"\S+", d)]
+        ends = [min([b + length, *[e for a, e in found if a >= b][words - 1 : words]]) for b in range(len(d))]
+        windows.append([(b, e) for b, e in enumerate(ends) if e <= len(d)])
+    seen = Counter(d[b:e] for d, some in zip(data, windows) for b, e in some)
+    expected = {}
+    for n, (d, some) in enumerate(zip(data, windows)):
+        gone = np.zeros(len(d), bool)
+        for b, e in some:
+            gone[b:e] |= seen[d[b:e]] > 1
+        expected[n] = hashlib.sha256(bytes(np.frombuffer(d, np.uint8)[~gone])).hexdigest()
+    found = remove_repeats(_frame(spark, texts), str(tmp_path), length, words=words).collect()
+    assert {r.doc_id: r.kept_sha256 for r in found} == expected
+
+
+def test_the_pipeline_takes_out_passages_of_51_short_words(spark):
+    words = [f"w{i}" for i in range(51)]
+    texts = [" ".join(["one", *words, "two"]), " ".join(["four", *words, "three"]), " ".join(["five", *words[1:], "six"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in corpus_pipeline.texts_without_repeats(spark, docs, "").collect()}
+    assert left == {0: ["one", "two"], 1: ["four", "three"], 2: texts[2].split()}
+
+
 def test_repeats_leave_other_columns_and_unchanged_texts(spark, tmp_path):
     rows = [(1, "a" * 30 + "bcd", "x"), (2, None, None), (3, "", "y"), (4, "short", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes string")
