@@ -37,9 +37,9 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "option": {"option", "optgroup"},
 }
-PAGE_PARTS = frozenset("nav footer aside form menu dialog button search".split())
-PAGE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Words of class names and ids.
+PAGE_PARTS = frozenset("nav footer aside menu dialog button search".split())
+PAGE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
+# Words of class names and ids. Like forms, these may also stand around the main text.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments commentlist consent cookie cookies copyright "
     "discussion disqus donate feedback footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notification "
@@ -48,7 +48,7 @@ BOILERPLATE_NAMES = frozenset(
 )
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
-# Costs. A part of the page that its mark-up names outweighs everything around it.
+# Costs. A part of the page that its mark-up names outweighs everything around it, unless the page has no text without it.
 NAMED, IN_ARTICLE, IN_CONTENT, LINKS, UNMARKED, MOST_WORDS = 400, 60, 25, 40, 10, 40
 NEXT_BLOCK, SAME_ELEMENT = 6, 8
 
@@ -57,13 +57,15 @@ DEEPEST = 512
 
 
 class Element:
-    __slots__ = ("tag", "boilerplate", "content", "last_block")
+    __slots__ = ("tag", "boilerplate", "named", "content", "last_block", "mark")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag = tag
         self.boilerplate = parent is not None and parent.boilerplate
         self.content = parent.content if parent else 0
         self.last_block = -1
+        self.named = tag == "form"
+        self.mark = parent.mark if parent else -1  # the nearest named element around its text
         if tag in PAGE_PARTS or (tag == "header" and self.content < IN_ARTICLE):
             self.boilerplate = True
         elif tag in ("article", "main"):
@@ -76,15 +78,20 @@ class Element:
             name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
             if name == "role":
                 self.boilerplate |= value in PAGE_ROLES
+                self.named |= value == "form"
                 if value in ("main", "article"):
                     self.content = IN_ARTICLE
             elif name in ("class", "id"):
-                for one in value.split():
+                names = value.split()
+                is_post = self.tag == "article" or "post" in names or "hentry" in names
+                for one in names:
                     words = set(re.split(r"[^a-z]+", one))
+                    if is_post and one.startswith(("category-", "tag-")):
+                        continue  # it tells of the subject
                     if words & {"has", "with", "no", "without"}:
                         continue  # it tells of another element
                     if words & BOILERPLATE_NAMES:
-                        self.boilerplate = True
+                        self.named = True
                     elif words & CONTENT_NAMES:
                         self.content = max(self.content, IN_CONTENT)
             elif name == "hidden" or (name == "aria-hidden" and value == "true") or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
@@ -98,6 +105,8 @@ class Page:
         self.texts: list[str] = []
         self.content_gain: list[int] = []  # cost of boilerplate less cost of content
         self.edges: list[tuple[int, int, int]] = []
+        self.marks: list[tuple[int, str]] = []  # named elements: the one around each, and its tag
+        self.marked: list[tuple[int, bool]] = []  # for each block, the named element around it, and whether it is in an article
         self.parts: list[str] = []
         self.linked = 0
         self.open = [Element("", "", None)]
@@ -128,6 +137,7 @@ class Page:
                 self.text("<")
                 at = mark + 1
         self.block()
+        self.weigh_marks()
 
     def text(self, raw: str) -> None:
         self.parts.append(raw)
@@ -159,6 +169,9 @@ class Page:
                     break
             if len(self.open) < DEEPEST:
                 self.open.append(Element(name, tag[3], self.open[-1]))
+                if self.open[-1].named:
+                    self.marks.append((self.open[-1].mark, name))
+                    self.open[-1].mark = len(self.marks) - 1
         return at
 
     def block(self) -> None:
@@ -181,6 +194,27 @@ class Page:
         around.last_block = now
         self.texts.append(text)
         self.content_gain.append(gain)
+        self.marked.append((inside.mark, inside.content >= IN_ARTICLE))
+
+    def weigh_marks(self) -> None:
+        """Count named elements as boilerplate, but for those around the main text.
+
+        These are the ones around the heaviest part of a page that has little text or no article elsewhere.
+        """
+        weights, articles = [0] * (len(self.marks) + 1), [False] * (len(self.marks) + 1)  # the last is for text outside of all
+        for gain, (mark, in_article) in zip(self.content_gain, self.marked):
+            if gain > 0:
+                weights[mark] += gain
+                articles[mark] |= in_article
+        heaviest = max(range(len(self.marks)), key=lambda m: (articles[m], weights[m]), default=-1)
+        around = {-1}
+        if weights[heaviest] > weights[-1] and (weights[-1] < IN_ARTICLE or articles[heaviest] > articles[-1]):
+            if self.marks[heaviest][1] == "article":
+                around |= {m for m, mark in enumerate(self.marks) if mark == self.marks[heaviest]}
+            while heaviest >= 0:
+                around.add(heaviest)
+                heaviest = self.marks[heaviest][0]
+        self.content_gain = [gain if mark in around else -NAMED for gain, (mark, _) in zip(self.content_gain, self.marked)]
 
 
 def content_side(gains: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:

@@ -25,6 +25,15 @@ def test_only_the_article_remains():
     assert page_text(None) == page_text("") == page_text("<p>unfinished <b") == ""
 
 
+def test_names_and_forms_around_the_article_keep_it():
+    article, comments = f"<article><p>{LONG}</p><p>{LONG}</p></article>", f'<div class="comments"><p>{LONG}</p></div>'
+    text = f"{LONG}\n\n{LONG}"
+    assert page_text(f'<div class="layout-sidebar">{article}{comments}</div><div class="sidebar"><p>{LONG}</p></div>') == text
+    assert page_text(article.replace("<article", '<article class="post category-reviews tag-social"') + comments) == text
+    assert page_text(f'<body><form id="page"><div class="widget-area">{article}</div>{comments}</form><footer>{LONG}</footer>') == text
+    assert page_text(f"<form><div><p>{LONG}</p><p>{LONG}</p></div>{comments}</form>") == text
+
+
 def test_the_cut_is_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):
