@@ -155,6 +155,8 @@ class Page:
                 if self.open[i].tag == name:
                     del self.open[i:]
                     break
+        elif name in ("svg", "math") and tag[3].endswith("/"):
+            pass  # only these can be closed at once
         elif name in UNSEEN:
             stop = re.compile(f"</{re.escape(name)}[^a-zA-Z]", re.I).search(source, at)
             if not stop:

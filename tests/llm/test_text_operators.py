@@ -34,6 +34,11 @@ def test_names_and_forms_around_the_article_keep_it():
     assert page_text(f"<form><div><p>{LONG}</p><p>{LONG}</p></div>{comments}</form>") == text
 
 
+def test_closed_icons_hide_no_text():
+    for icon in ("<svg class='icon' />", "<math/>", "<SVG/>", "<svg><path/><text>icon</text></svg>"):
+        assert page_text(f"{icon}<article><p>{LONG}</p></article><svg></svg>") == page_text(f"{icon}<article><p>{LONG}</p></article>") == LONG
+
+
 def test_the_cut_is_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):
