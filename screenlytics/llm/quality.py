@@ -14,7 +14,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +22,10 @@ ORDER = 4
 BITS = 12
 # The models are sent to every task. N-grams seen less often are left out while there are more than this.
 MOST_GRAMS = 4_000_000
-# So are the labels: beyond this many, an even sample of them is used.
-MOST_LABELS = 1_000_000
 # A document is rejected if its score is this many times what so large a part of trusted ones stays below.
 QUANTILE, MARGIN = 0.999, 1.25
 GRAM_SCHEMA = "gram long, n long"
-SCORE_SCHEMA = "doc_id long, lang string, perplexity double, score double, trusted boolean"
+SCORE_SCHEMA = "doc_id long, lang string, perplexity double, score double"
 
 
 def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,26 +47,10 @@ def _some(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, 200)
 
 
-class Labels:
-    """Which documents are trusted and which rejected, small enough for every task."""
-
-    def __init__(self, labels: DataFrame):
-        good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-        known = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("trusted"))
-        share = min(1.0, MOST_LABELS / max(known.count(), 1))
-        sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).toArrow()
-        ids, trusted = (c.to_numpy() for c in sample.columns)
-        order = np.argsort(ids)
-        self.ids, self.trusted = ids[order], trusted[order].astype(bool)
-
-    def of(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each document, whether it is trusted and whether it is rejected."""
-        if not len(self.ids):
-            return np.zeros(len(ids), bool), np.zeros(len(ids), bool)
-        ids = ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
-        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        known = self.ids[at] == ids
-        return known & self.trusted[at], known & ~self.trusted[at]
+def known_documents(labels: DataFrame) -> DataFrame:
+    """One row per labelled document: doc_id, and whether it is trusted or else rejected."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("trusted"))
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +58,15 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams, np.bincount(place, np.concatenate([n for _, n in parts]), len(grams)).astype("i8")
 
 
-def count_grams(docs: DataFrame, labels: Broadcast) -> DataFrame:
+def count_grams(docs: DataFrame, known: DataFrame) -> DataFrame:
     """How often each character n-gram stands in trusted and in rejected documents: trusted, gram, n."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {True: [], False: []}
             for some in _some(batch):
-                for kind, chosen in zip((True, False), labels.value.of(some.column("doc_id"))):
+                trusted = some.column("trusted").to_numpy(zero_copy_only=False)
+                for kind, chosen in ((True, trusted), (False, ~trusted)):
                     if chosen.any():
                         texts = some.column("text").filter(pa.array(chosen)).to_pylist()
                         found[kind].append(np.unique(_grams(_codes(texts)[0]), return_counts=True))
@@ -93,7 +75,7 @@ def count_grams(docs: DataFrame, labels: Broadcast) -> DataFrame:
                     grams, n = _summed(parts)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind)), pa.array(grams), pa.array(n)], ["trusted", "gram", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(counted, f"trusted boolean, {GRAM_SCHEMA}").groupBy("trusted", "gram").agg(F.sum("n").alias("n"))
+    return docs.join(known, "doc_id").select("trusted", "text").mapInArrow(counted, f"trusted boolean, {GRAM_SCHEMA}").groupBy("trusted", "gram").agg(F.sum("n").alias("n"))
 
 
 class KneserNey:
@@ -167,7 +149,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
     return keys[at] == wanted, values[at]
 
 
-def _scores(docs: DataFrame, labels: Broadcast, trusted: KneserNey, rejected: KneserNey) -> DataFrame:
+def _scores(docs: DataFrame, trusted: KneserNey, rejected: KneserNey) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((trusted, rejected))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +167,8 @@ def _scores(docs: DataFrame, labels: Broadcast, trusted: KneserNey, rejected: Kn
                 sizes = np.diff(bounds) - ORDER + 2
                 sums = np.concatenate([[0], np.cumsum(good[place])])
                 perplexity = np.exp((sums[bounds[:-1]] - sums[bounds[:-1] + sizes]) / sizes)
-                columns = [some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best), pa.array(labels.value.of(some.column("doc_id"))[0])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "perplexity", "score", "trusted"])
+                columns = [some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "perplexity", "score"])
 
     return docs.mapInArrow(scored, SCORE_SCHEMA)
 
@@ -203,15 +185,16 @@ def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", "cast(lang as string) lang")
-    known = spark.sparkContext.broadcast(Labels(labels))
+    known_documents(labels).write.parquet(f"{scratch}/known")
+    known = spark.read.schema("doc_id long, trusted boolean").parquet(f"{scratch}/known")
     count_grams(docs, known).write.parquet(f"{scratch}/counts")
     counts = spark.read.schema(f"trusted boolean, {GRAM_SCHEMA}").parquet(f"{scratch}/counts")
     models = [KneserNey.fit(counts.where(F.col("trusted") == kind).drop("trusted"), f"{scratch}/model-{kind}") for kind in (True, False)]
-    _scores(docs, known, *models).write.parquet(f"{scratch}/scores")
+    _scores(docs, *models).write.parquet(f"{scratch}/scores")
     scores = spark.read.schema(SCORE_SCHEMA).parquet(f"{scratch}/scores")
 
     highest = (MARGIN * F.percentile_approx("score", QUANTILE, 100_000)).alias("threshold")
-    trusted = scores.where("trusted")
+    trusted = scores.join(known.where("trusted"), "doc_id", "left_semi")
     # One row per language, and one.
     limits = F.broadcast(trusted.groupBy(F.col("lang").alias("of_lang")).agg(highest))
     overall = F.broadcast(trusted.agg(highest.alias("overall")))

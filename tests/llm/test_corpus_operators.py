@@ -14,7 +14,7 @@ import corpus_pipeline
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.contamination import contamination
 from screenlytics.llm.near_duplicates import near_duplicate_groups
-from screenlytics.llm.quality import classify
+from screenlytics.llm.quality import classify, count_grams, known_documents
 from screenlytics.llm.repeated_text import remove_repeats
 from screenlytics.llm.search import top_k
 
@@ -168,3 +168,9 @@ def test_rejected_words_are_told_apart(spark, tmp_path):
     kept = {r.doc_id: r.kept for r in classify(docs, labelled, f"{tmp_path}/a").collect()}
     assert kept == {i: not (i < 300 and i % 6 == 0) for i, _, _ in rows}
     assert all(r.kept for r in classify(docs, labelled.limit(0), f"{tmp_path}/b").collect())
+
+
+def test_every_label_counts(spark):
+    docs = spark.range(1_200_000).selectExpr("id doc_id", "if(id % 2 = 0, 'a', 'b') text")
+    counts = count_grams(docs, known_documents(docs.selectExpr("doc_id", "1 quality", "doc_id % 2 toxic")))
+    assert {r.n for r in counts.where(F.col("gram").bitwiseAND(4095).isin(97, 98)).collect()} == {600_000}
