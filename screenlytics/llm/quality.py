@@ -9,7 +9,7 @@ Thresholds are quantiles of the scores of trusted documents of the same language
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 ORDER = 4
 # A character takes 12 bits of an n-gram's key; rare scripts share keys.
 BITS = 12
-# The models are sent to every task. N-grams seen less often are left out while there are more than this.
-MOST_GRAMS = 4_000_000
+# Models of up to so many n-grams are sent to every task. Larger ones are joined to the n-grams of
+# the documents, about so many characters of text at a time.
+SENT_GRAMS = 4_000_000
+CHUNK_CHARS = 8_000_000
 # A document is rejected if its score is this many times what so large a part of trusted ones stays below.
 QUANTILE, MARGIN = 0.999, 1.25
 GRAM_SCHEMA = "gram long, n long"
@@ -78,6 +80,49 @@ def count_grams(docs: DataFrame, known: DataFrame) -> DataFrame:
     return docs.join(known, "doc_id").select("trusted", "text").mapInArrow(counted, f"trusted boolean, {GRAM_SCHEMA}").groupBy("trusted", "gram").agg(F.sum("n").alias("n"))
 
 
+def fit(counts: DataFrame, path: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Estimate a model from the counts of its longest n-grams; ``path`` keeps the tables.
+
+    Returns for each order from 1 the n-grams with their p, and the contexts with their weight.
+    """
+    spark = counts.sparkSession
+    tables = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        # A shorter n-gram counts by the different characters before it.
+        suffix = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
+        tables.append(tables[-1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")))
+    orders = []
+    for order, table in enumerate(reversed(tables), 1):
+        table.write.parquet(f"{path}/counts-{order}")
+        table = spark.read.schema(GRAM_SCHEMA).parquet(f"{path}/counts-{order}")
+        once = [table.where(F.col("n") == i).count() or 1 for i in (1, 2, 3, 4)]
+        y = once[0] / (once[0] + 2 * once[1])
+        discounts = [min(max(i + 1 - (i + 2) * y * once[i + 1] / once[i], 0.1), i + 0.9) for i in range(3)]
+        off = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+        context = F.shiftright("gram", BITS).alias("context")
+        table.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("weight")).write.parquet(f"{path}/contexts-{order}")
+        contexts = spark.read.schema("context long, total long, weight double").parquet(f"{path}/contexts-{order}")
+        below = F.col("below") if orders else F.lit(1.0 / (1 << BITS))
+        joined = table.withColumn("context", context).join(contexts, "context")
+        if orders:
+            joined = joined.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)).join(orders[-1][0].select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
+        p = (F.col("n") - off) / F.col("total") + F.col("weight") * below
+        joined.select("gram", p.alias("p")).write.parquet(f"{path}/p-{order}")
+        orders.append((spark.read.schema("gram long, p double").parquet(f"{path}/p-{order}"), contexts.select("context", "weight")))
+    return orders
+
+
+def with_log_p(grams: DataFrame, tables: list[tuple[DataFrame, DataFrame]], name: str) -> DataFrame:
+    """Add what ``KneserNey.log_p`` gives for the column ``gram``, by joins."""
+    columns, log_p = grams.columns, F.lit(-BITS * float(np.log(2)))
+    for order, (seen, contexts) in enumerate(tables, 1):
+        key = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
+        grams = grams.join(seen.toDF(f"gram{order}", f"p{order}"), key == F.col(f"gram{order}"), "left")
+        grams = grams.join(contexts.toDF(f"context{order}", f"weight{order}"), F.shiftright(key, BITS) == F.col(f"context{order}"), "left")
+        log_p = F.coalesce(F.log(f"p{order}"), F.coalesce(F.log(f"weight{order}"), F.lit(0.0)) + log_p)
+    return grams.select(*columns, log_p.alias(name))
+
+
 class KneserNey:
     """Log-probabilities of n-grams, and log-weights of contexts for n-grams that weren't seen."""
 
@@ -85,41 +130,8 @@ class KneserNey:
         self.orders = orders  # for each order from 1: grams, log p, contexts, log weight
 
     @classmethod
-    def fit(cls, counts: DataFrame, path: str) -> KneserNey:
-        """Estimate a model from the counts of its longest n-grams; ``path`` keeps the tables."""
-        spark = counts.sparkSession
-        sizes = sorted(counts.groupBy(F.least("n", F.lit(1000)).alias("n")).count().collect(), reverse=True)
-        least, total = 1, 0
-        for n, many in sizes:
-            total += many
-            if total > MOST_GRAMS:
-                least = n + 1
-                break
-        tables = [counts.where(F.col("n") >= least)]
-        for order in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts by the different characters before it.
-            suffix = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
-            tables.append(tables[-1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")))
-        orders, lower = [], None
-        for order, table in enumerate(reversed(tables), 1):
-            table.write.parquet(f"{path}/counts-{order}")
-            table = spark.read.schema(GRAM_SCHEMA).parquet(f"{path}/counts-{order}")
-            once = [table.where(F.col("n") == i).count() or 1 for i in (1, 2, 3, 4)]
-            y = once[0] / (once[0] + 2 * once[1])
-            discounts = [min(max(i + 1 - (i + 2) * y * once[i + 1] / once[i], 0.1), i + 0.9) for i in range(3)]
-            off = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-            context = F.shiftright("gram", BITS).alias("context")
-            contexts = table.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("weight"))
-            below = F.lit(1.0 / (1 << BITS)) if lower is None else F.col("below")
-            joined = table.withColumn("context", context).join(contexts, "context")
-            if lower is not None:
-                joined = joined.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)).join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
-            p = (F.col("n") - off) / F.col("total") + F.col("weight") * below
-            joined.select("gram", p.alias("p")).write.parquet(f"{path}/p-{order}")
-            lower = spark.read.schema("gram long, p double").parquet(f"{path}/p-{order}")
-            seen, known = (_sorted(x.toArrow()) for x in (lower, contexts.select("context", "weight")))
-            orders.append((*seen, *known))
-        return cls(orders)
+    def collect(cls, tables: list[tuple[DataFrame, DataFrame]]) -> KneserNey:
+        return cls([(*_sorted(seen.toArrow()), *_sorted(contexts.toArrow())) for seen, contexts in tables])
 
     def log_p(self, grams: np.ndarray) -> np.ndarray:
         """Log-probability of each n-gram's last character after the others."""
@@ -149,30 +161,63 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
     return keys[at] == wanted, values[at]
 
 
-def _scores(docs: DataFrame, trusted: KneserNey, rejected: KneserNey) -> DataFrame:
+def _scored(some: pa.RecordBatch, log_ps: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Score documents; ``log_ps`` gives the log-probabilities of n-grams in trusted and in rejected text."""
+    codes, bounds = _codes(some.column("text").to_pylist())
+    distinct, place = np.unique(_grams(codes), return_inverse=True)
+    good, bad = log_ps(distinct)
+    # A word ends with the white space behind it; every text ends with a line break.
+    gain = np.cumsum((bad - good)[place])
+    ends = np.flatnonzero((codes[ORDER - 1 :] == 32) | (codes[ORDER - 1 :] == 10))
+    words = np.diff(gain[ends], prepend=0)
+    best = np.maximum.reduceat(words, np.searchsorted(ends, bounds[:-1]))
+    sizes = np.diff(bounds) - ORDER + 2
+    sums = np.concatenate([[0], np.cumsum(good[place])])
+    perplexity = np.exp((sums[bounds[:-1]] - sums[bounds[:-1] + sizes]) / sizes)
+    return pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best)], ["doc_id", "lang", "perplexity", "score"])
+
+
+def scores_by_sent_models(docs: DataFrame, trusted: KneserNey, rejected: KneserNey) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((trusted, rejected))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trusted, rejected = sent.value
         for batch in batches:
             for some in _some(batch):
-                codes, bounds = _codes(some.column("text").to_pylist())
-                distinct, place = np.unique(_grams(codes), return_inverse=True)
-                good = trusted.log_p(distinct)
-                # A word ends with the white space behind it; every text ends with a line break.
-                gain = np.cumsum((rejected.log_p(distinct) - good)[place])
-                ends = np.flatnonzero((codes[ORDER - 1 :] == 32) | (codes[ORDER - 1 :] == 10))
-                words = np.diff(gain[ends], prepend=0)
-                best = np.maximum.reduceat(words, np.searchsorted(ends, bounds[:-1]))
-                sizes = np.diff(bounds) - ORDER + 2
-                sums = np.concatenate([[0], np.cumsum(good[place])])
-                perplexity = np.exp((sums[bounds[:-1]] - sums[bounds[:-1] + sizes]) / sizes)
-                columns = [some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "perplexity", "score"])
+                yield _scored(some, lambda grams: (trusted.log_p(grams), rejected.log_p(grams)))
 
     return docs.mapInArrow(scored, SCORE_SCHEMA)
 
 
+def scores_by_joins(docs: DataFrame, trusted: list[tuple[DataFrame, DataFrame]], rejected: list[tuple[DataFrame, DataFrame]], scratch: str) -> DataFrame:
+    """The same scores from models of any size: each chunk of documents gets the values of its own n-grams."""
+    spark = docs.sparkSession
+    chunks = (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // CHUNK_CHARS + 1
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+
+    def distinct(chunk: pa.Table) -> pa.Table:
+        parts = [np.unique(_grams(_codes(some.column("text").to_pylist())[0])) for batch in chunk.to_batches() for some in _some(batch)]
+        grams = np.unique(np.concatenate(parts))
+        return pa.table({"chunk": pa.array(np.full(len(grams), chunk.column("chunk")[0].as_py())), "gram": pa.array(grams)})
+
+    docs.groupBy("chunk").applyInArrow(distinct, "chunk long, gram long").write.parquet(f"{scratch}/chunk-grams")
+    wanted = spark.read.schema("chunk long, gram long").parquet(f"{scratch}/chunk-grams")
+    values = with_log_p(with_log_p(wanted.select("gram").distinct(), trusted, "good"), rejected, "bad")
+
+    def scored(chunk: pa.Table, values: pa.Table) -> pa.Table:
+        grams, good, bad = (values.column(c).to_numpy() for c in ("gram", "good", "bad"))
+        order = np.argsort(grams)
+        grams, good, bad = grams[order], good[order], bad[order]
+
+        def log_ps(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.searchsorted(grams, found)
+            return good[at], bad[at]
+
+        return pa.Table.from_batches([_scored(some, log_ps) for batch in chunk.to_batches() for some in _some(batch)])
+
+    return docs.groupBy("chunk").cogroup(wanted.join(values, "gram").groupBy("chunk")).applyInArrow(scored, SCORE_SCHEMA)
+
+
 def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, lang) and decide which to keep.
 
@@ -189,8 +234,13 @@ def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     known = spark.read.schema("doc_id long, trusted boolean").parquet(f"{scratch}/known")
     count_grams(docs, known).write.parquet(f"{scratch}/counts")
     counts = spark.read.schema(f"trusted boolean, {GRAM_SCHEMA}").parquet(f"{scratch}/counts")
-    models = [KneserNey.fit(counts.where(F.col("trusted") == kind).drop("trusted"), f"{scratch}/model-{kind}") for kind in (True, False)]
-    _scores(docs, *models).write.parquet(f"{scratch}/scores")
+    sizes = {r.trusted: r["count"] for r in counts.groupBy("trusted").count().collect()}
+    models = [fit(counts.where(F.col("trusted") == kind).drop("trusted"), f"{scratch}/model-{kind}") for kind in (True, False)]
+    if sum(sizes.values()) <= SENT_GRAMS:
+        scored = scores_by_sent_models(docs, *map(KneserNey.collect, models))
+    else:
+        scored = scores_by_joins(docs, *models, scratch)
+    scored.write.parquet(f"{scratch}/scores")
     scores = spark.read.schema(SCORE_SCHEMA).parquet(f"{scratch}/scores")
 
     highest = (MARGIN * F.percentile_approx("score", QUANTILE, 100_000)).alias("threshold")
@@ -198,7 +248,7 @@ def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     # One row per language, and one.
     limits = F.broadcast(trusted.groupBy(F.col("lang").alias("of_lang")).agg(highest))
     overall = F.broadcast(trusted.agg(highest.alias("overall")))
-    can_tell = all(len(m.orders[0][0]) for m in models)
+    can_tell = len(sizes) == 2
     threshold = F.coalesce("threshold", "overall")
     return scores.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").join(overall, how="left").select(
         "doc_id", "lang", "perplexity", "score", threshold.alias("threshold"), (F.coalesce(F.col("score") <= threshold, F.lit(True)) | F.lit(not can_tell)).alias("kept")

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from screenlytics.llm import quality
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.contamination import contamination
 from screenlytics.llm.near_duplicates import near_duplicate_groups
@@ -170,6 +171,19 @@ def test_rejected_words_are_told_apart(spark, tmp_path):
     assert all(r.kept for r in classify(docs, labelled.limit(0), f"{tmp_path}/b").collect())
 
 
+def test_large_models_keep_every_n_gram(spark, tmp_path, monkeypatch):
+    texts = [*_texts(7), "日本語 ünï"]
+    docs = _frame(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(0, len(texts), 2)], "doc_id long, quality int, toxic int")
+    sent = {r.doc_id: r for r in classify(docs, labels, f"{tmp_path}/sent").collect()}
+    monkeypatch.setattr(quality, "SENT_GRAMS", 100)
+    monkeypatch.setattr(quality, "CHUNK_CHARS", 5_000)
+    joined = {r.doc_id: r for r in classify(docs, labels, f"{tmp_path}/joined").collect()}
+    assert sent.keys() == joined.keys() == set(range(len(texts)))
+    for i, r in sent.items():
+        assert np.allclose(r[2:5], joined[i][2:5]) and r.kept == joined[i].kept
+
+
 def test_every_label_counts(spark):
     docs = spark.range(1_200_000).selectExpr("id doc_id", "if(id % 2 = 0, 'a', 'b') text")
     counts = count_grams(docs, known_documents(docs.selectExpr("doc_id", "1 quality", "doc_id % 2 toxic")))
