@@ -48,7 +48,7 @@ class PositionalIndex:
     def write(cls, docs: DataFrame, items: DataFrame, path: str) -> PositionalIndex:
         """Index ``docs`` (doc_id, text) for the words of ``items`` and store the index at ``path``."""
         spark = docs.sparkSession
-        known = items.select(F.explode(F.array_append(words(F.col("text")), F.lit(END))).alias("word")).distinct()
+        known = items.select(F.explode(words(F.col("text"))).alias("word")).distinct().union(spark.range(1).select(F.lit(END)))
         known.select("word", F.monotonically_increasing_id().alias("term")).write.parquet(f"{path}/vocabulary")
         vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
         placed = docs.select("doc_id", _doc_key().alias("doc_key"), F.posexplode(F.array_append(words(F.col("text")), F.lit(END))).alias("position", "word"))

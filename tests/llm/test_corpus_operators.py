@@ -138,6 +138,11 @@ def test_contamination_matches_all_windows(spark, tmp_path):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_all_documents_are_clean_without_a_benchmark(spark, tmp_path):
+    found = contamination(_frame(spark, ["one two", "", None]), spark.createDataFrame([], "item_id long, text string"), str(tmp_path))
+    assert {(r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in found.collect()} == {(0, 2, 0, False), (1, 0, 0, False), (2, 0, 0, False)}
+
+
 def test_top_k_matches_a_full_sort(spark, tmp_path):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(150, 8)).astype("f4")]
