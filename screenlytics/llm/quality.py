@@ -4,7 +4,9 @@ Both are interpolated modified Kneser-Ney models of character n-grams, trained o
 labelled documents: counts, continuation counts and context totals are tables, sharded by
 n-gram and joined. A document's perplexity says how far it is from trusted text as a whole.
 Its score is that of its most telling word: how much likelier rejected text is to hold it.
-Thresholds are quantiles of the scores of trusted documents of the same language.
+Its repetition is how often its pairs of words stand in it on average, as neither model sees
+ordinary words that come again and again. A document goes if any of the three is beyond its
+threshold, from a quantile of trusted documents of the same language.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenlytics.llm.hashing import shingle_sets
+
 ORDER = 4
 # A character takes 12 bits of an n-gram's key; rare scripts share keys.
 BITS = 12
@@ -24,10 +28,11 @@ BITS = 12
 # the documents, about so many characters of text at a time.
 SENT_GRAMS = 4_000_000
 CHUNK_CHARS = 8_000_000
-# A document is rejected if its score is this many times what so large a part of trusted ones stays below.
+# A document is rejected if a measure is this many times what so large a part of trusted ones stays below.
 QUANTILE, MARGIN = 0.999, 1.25
 GRAM_SCHEMA = "gram long, n long"
-SCORE_SCHEMA = "doc_id long, lang string, perplexity double, score double"
+SCORE_SCHEMA = "doc_id long, lang string, perplexity double, score double, repetition double"
+MEASURES = ("perplexity", "score", "repetition")
 
 
 def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +168,8 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
 
 def _scored(some: pa.RecordBatch, log_ps: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Score documents; ``log_ps`` gives the log-probabilities of n-grams in trusted and in rejected text."""
-    codes, bounds = _codes(some.column("text").to_pylist())
+    texts = some.column("text").to_pylist()
+    codes, bounds = _codes(texts)
     distinct, place = np.unique(_grams(codes), return_inverse=True)
     good, bad = log_ps(distinct)
     # A word ends with the white space behind it; every text ends with a line break.
@@ -174,7 +180,9 @@ def _scored(some: pa.RecordBatch, log_ps: Callable[[np.ndarray], tuple[np.ndarra
     sizes = np.diff(bounds) - ORDER + 2
     sums = np.concatenate([[0], np.cumsum(good[place])])
     perplexity = np.exp((sums[bounds[:-1]] - sums[bounds[:-1] + sizes]) / sizes)
-    return pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best)], ["doc_id", "lang", "perplexity", "score"])
+    # Texts without words have none.
+    repetition = [max(len(t.encode().split()) - 1, 1) / len(pairs) if len(pairs) else None for t, pairs in zip(texts, shingle_sets(texts, 2))]
+    return pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("lang"), pa.array(perplexity), pa.array(best), pa.array(repetition, pa.float64())], ["doc_id", "lang", *MEASURES])
 
 
 def scores_by_sent_models(docs: DataFrame, trusted: KneserNey, rejected: KneserNey) -> DataFrame:
@@ -223,9 +231,9 @@ def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
 
     ``labels`` has doc_id, quality and toxic; documents of quality 1 that aren't toxic are
     trusted, other labelled ones rejected, and contradictory labels count as rejected. Returns doc_id, lang,
-    perplexity under the model of trusted text, score, threshold and kept. The threshold is that
+    perplexity under the model of trusted text, score, threshold (of the score) and kept. Each threshold is that
     of the document's language, or of all languages together where no trusted document has
-    it. Null and empty texts score as a line break and are kept, as is everything if there are no trusted or no
+    it. Texts without words are kept, as is everything if there are no trusted or no
     rejected documents to learn from. ``scratch`` is a shared folder for the tables.
     """
     spark = docs.sparkSession
@@ -243,13 +251,14 @@ def classify(docs: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     scored.write.parquet(f"{scratch}/scores")
     scores = spark.read.schema(SCORE_SCHEMA).parquet(f"{scratch}/scores")
 
-    highest = (MARGIN * F.percentile_approx("score", QUANTILE, 100_000)).alias("threshold")
+    highest = {m: MARGIN * F.percentile_approx(m, QUANTILE, 100_000) for m in MEASURES}
     trusted = scores.join(known.where("trusted"), "doc_id", "left_semi")
     # One row per language, and one.
-    limits = F.broadcast(trusted.groupBy(F.col("lang").alias("of_lang")).agg(highest))
-    overall = F.broadcast(trusted.agg(highest.alias("overall")))
+    limits = F.broadcast(trusted.groupBy(F.col("lang").alias("of_lang")).agg(*(most.alias(f"most_{m}") for m, most in highest.items())))
+    overall = F.broadcast(trusted.agg(*(most.alias(f"overall_{m}") for m, most in highest.items())))
     can_tell = len(sizes) == 2
-    threshold = F.coalesce("threshold", "overall")
+    thresholds = {m: F.coalesce(f"most_{m}", f"overall_{m}") for m in MEASURES}
+    within = reduce(Column.__and__, (F.coalesce(F.col(m) <= most, F.lit(True)) for m, most in thresholds.items()))
     return scores.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").join(overall, how="left").select(
-        "doc_id", "lang", "perplexity", "score", threshold.alias("threshold"), (F.coalesce(F.col("score") <= threshold, F.lit(True)) | F.lit(not can_tell)).alias("kept")
+        "doc_id", "lang", "perplexity", "score", thresholds["score"].alias("threshold"), (within | F.col("repetition").isNull() | F.lit(not can_tell)).alias("kept")
     )

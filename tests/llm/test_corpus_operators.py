@@ -176,6 +176,14 @@ def test_rejected_words_are_told_apart(spark, tmp_path):
     assert all(r.kept for r in classify(docs, labelled.limit(0), f"{tmp_path}/b").collect())
 
 
+def test_ordinary_words_again_and_again_are_rejected(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(40)) for _ in range(100)]
+    docs = _frame(spark, [*texts, " ".join(texts[0].split()[:4] * 50)])
+    labels = spark.createDataFrame([(i, int(i > 4), 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in classify(docs, labels, str(tmp_path)).collect() if not r.kept} == {100}
+
+
 def test_large_models_keep_every_n_gram(spark, tmp_path, monkeypatch):
     texts = [*_texts(7), "日本語 ünï"]
     docs = _frame(spark, texts)
