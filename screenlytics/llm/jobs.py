@@ -13,12 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlytics.llm import archive, contamination, main_text, packing, quality, search, token_files
+from screenlytics.llm import archive, contamination, main_text, packing, quality, search, token_files, toxicity, whitening
 from screenlytics.llm.near_duplicates import near_duplicate_groups
 from screenlytics.llm.repeated_text import remove_repeats
 from screenlytics.session import work_dir
 
 END_OF_FILE_TEXT = 2
+# From this score on a document counts as toxic.
+TOXIC_FROM = 0.7
 
 
 def find_package(spark: SparkSession) -> None:
@@ -86,3 +88,16 @@ def repeated_passages(spark: SparkSession, directory: str) -> DataFrame:
 def document_quality(spark: SparkSession, directory: str) -> DataFrame:
     """Perplexity and score of every document, and whether it is good enough to keep."""
     return quality.classify(table(spark, directory, "documents"), table(spark, directory, "labels"), work_dir(spark, "llm/quality"))
+
+
+def whitened_vectors(spark: SparkSession, directory: str) -> DataFrame:
+    """The first 32 whitened coordinates of every vector."""
+    return whitening.whiten(table(spark, directory, "embeddings"), work_dir(spark, "llm/whitening"))
+
+
+def document_toxicity(spark: SparkSession, directory: str) -> DataFrame:
+    """How likely every document is to be toxic. A third of all labels is held out, to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, directory, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(table(spark, directory, "documents"), labels, work_dir(spark, "llm/toxicity"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
