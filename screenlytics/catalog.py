@@ -172,6 +172,23 @@ def read_table(
     return conform(raw, schema, clean_markers)
 
 
+def read_first(spark: SparkSession, paths: Iterable[str], schema: T.StructType, fmt: str = "parquet", clean_markers: bool = True) -> DataFrame | None:
+    """The table at the first of ``paths`` that exists, or None."""
+    for path in paths:
+        try:
+            return read_table(spark, path, schema, fmt, clean_markers)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+    return None
+
+
+def dump_paths(directory: str, name: str) -> list[str]:
+    """Where a folder of the source's dumps may hold a table: plain or compressed."""
+    delivered = os.path.join(directory, SOURCE_FILES[name])
+    return [delivered, f"{delivered}.gz"]
+
+
 def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(directory, f"{name}.{fmt}")
 
@@ -200,17 +217,13 @@ class LazyCatalog(Catalog):
             return None
         paths = [table_path(self._directory, name, self._fmt)]
         if self._fmt == "tsv" and name in SOURCE_FILES:
-            delivered = os.path.join(self._directory, SOURCE_FILES[name])
-            paths += [delivered, f"{delivered}.gz"]
-        for path in paths:
-            try:
-                self._tables[name] = read_table(self._spark, path, SCHEMAS[name], self._fmt, self._clean)
-                return self._tables[name]
-            except AnalysisException as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                    raise
-        self._absent.add(name)
-        return None
+            paths += dump_paths(self._directory, name)
+        found = read_first(self._spark, paths, SCHEMAS[name], self._fmt, self._clean)
+        if found is None:
+            self._absent.add(name)
+        else:
+            self._tables[name] = found
+        return found
 
     def __getitem__(self, name: str) -> DataFrame:
         df = self._load(name)

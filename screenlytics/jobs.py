@@ -9,6 +9,7 @@ names for the job and ``directory``, and return their summary DataFrame.
 from __future__ import annotations
 
 import functools
+import weakref
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from screenlytics.plans import (
     titles,
 )
 from screenlytics.session import output_dir
-from screenlytics.sources.sinks import write_csv
+from screenlytics.sources.sinks import write_csv, write_table
 from screenlytics.streaming import snapshots
 from screenlytics.streaming.state import is_folder
 
@@ -56,12 +57,13 @@ def over_catalog(report: Callable[[Catalog], DataFrame]) -> Job:
 def report_job(report: Callable[[Catalog], DataFrame]) -> Job:
     """Turn a report into a job that also writes it as CSV, to the report's own output folder.
 
-    The report is computed once: its rows are kept in the executors' memory or disks for the caller.
+    The report is computed once: its rows are kept in the executors' memory or disks for the caller, until it lets go of them.
     """
 
     @functools.wraps(report)
     def job(spark: SparkSession, directory: str) -> DataFrame:
         rows = report(load_catalog(spark, directory)).persist()
+        weakref.finalize(rows, rows._jdf.unpersist, False).atexit = False
         write_csv(rows, output_dir(spark, f"reports/{report.__name__}", directory))
         return rows
 
@@ -133,12 +135,7 @@ title_genre_rows = over_catalog(relations.title_genre_rows)
 crew_credit_rows = over_catalog(relations.crew_credit_rows)
 
 # Profiles.
-
-def preview_tables(spark: SparkSession, directory: str) -> DataFrame:
-    """A few sample rows of every table, as stored."""
-    return profile.preview_tables(load_catalog(spark, directory, clean_markers=False))
-
-
+preview_tables = over_catalog(profile.preview_tables)
 profile_row_counts = over_catalog(profile.profile_row_counts)
 profile_numeric = over_catalog(profile.profile_numeric)
 
@@ -191,8 +188,20 @@ approx_vote_quantiles_by_genre = over_catalog(approx.approx_vote_quantiles_by_ge
 approx_heavy_credit_people = over_catalog(approx.approx_heavy_credit_people)
 
 # The rating snapshot feed, batch views.
-vote_growth_per_title = over_catalog(feed.vote_growth_per_title)
-rating_change_events = over_catalog(feed.rating_change_events)
+def feed_report(report: Callable[[Catalog], DataFrame]) -> Job:
+    """Turn a report over valid deliveries into a job that also sets the others aside, with their reasons."""
+
+    @functools.wraps(report)
+    def job(spark: SparkSession, directory: str) -> DataFrame:
+        cat = load_catalog(spark, directory)
+        write_table(feed.rejected_deliveries(cat.rating_snapshots), f"{output_dir(spark, report.__name__, directory)}/quarantine")
+        return report(cat)
+
+    return job
+
+
+vote_growth_per_title = feed_report(feed.vote_growth_per_title)
+rating_change_events = feed_report(feed.rating_change_events)
 snapshot_ratings_reconcile = over_catalog(feed.snapshot_ratings_reconcile)
 
 

@@ -7,6 +7,8 @@ operation), so each building block can be run, timed and checked on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -453,10 +455,12 @@ SCAN_TYPED_TSV_SQL = CLEAN_VIEWS + "SELECT * FROM t"
 
 
 def load_catalog_summary(spark: SparkSession, directory: str) -> DataFrame:
-    """The tables a catalog folder holds: loaded or missing, with column counts."""
+    """The tables a catalog folder holds: loaded or missing, with the columns that hold any value, and rows."""
     cat = load_catalog(spark, directory, CATALOG_TABLES)
-    rows = [(t, t in cat, len(SCHEMAS[t].fields)) for t in CATALOG_TABLES]
-    return spark.createDataFrame(rows, "table_name string, loaded boolean, columns int")
+    missing = spark.createDataFrame([(t, False, None, None) for t in cat.missing], "table_name string, loaded boolean, columns int, rows long")
+    filled = lambda t: reduce(lambda a, b: a + b, ((F.count(c) > 0).cast("int") for c in cat[t].columns))
+    found = [cat[t].agg(filled(t).alias("columns"), F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), F.lit(True).alias("loaded"), "columns", "rows") for t in cat]
+    return reduce(DataFrame.unionByName, found, missing)
 
 
 def sink_csv(spark: SparkSession, cat: Catalog, out_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def valid_deliveries(feed: DataFrame) -> DataFrame:
     return feed.where(rating_reason().isNull())
 
 
+def rejected_deliveries(feed: DataFrame) -> DataFrame:
+    """Deliveries whose rating can't be used, each with the reason."""
+    return feed.withColumn("reason", rating_reason()).where(F.col("reason").isNotNull())
+
+
 def latest_per_title(rows: DataFrame) -> DataFrame:
     """Newest observation per title: greatest snapshot_at, then received_at,
     then numVotes (null lowest), then rating. ``averageRating`` is at one decimal.
@@ -103,15 +108,19 @@ FROM rating_snapshots GROUP BY 1
 """
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+FIRST_DELIVERY_COLUMNS = ["tconst", "snapshot_at", "received_at", "averageRating", "numVotes", "deliveries"]
+
+
+def first_deliveries(feed: DataFrame, deliveries: Column | int = 1) -> DataFrame:
     """Per (tconst, snapshot_at): the earliest delivery and the number of deliveries.
 
     Among deliveries sharing the earliest arrival, one with known votes wins.
+    A row may stand for several ``deliveries``, of which it was the first.
     """
     first = F.min(
         F.struct("received_at", "averageRating", F.col("numVotes").isNull().alias("__no_votes"), "numVotes")
     ).alias("__f")
-    return one_decimal(feed).groupBy("tconst", "snapshot_at").agg(first, F.count(F.lit(1)).alias("deliveries")).select(
+    return one_decimal(feed).groupBy("tconst", "snapshot_at").agg(first, F.sum(F.lit(deliveries)).alias("deliveries")).select(
         "tconst", "snapshot_at",
         F.col("__f.received_at").alias("received_at"),
         F.col("__f.averageRating").alias("averageRating"),

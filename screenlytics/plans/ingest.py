@@ -1,4 +1,4 @@
-"""Loading jobs: typed ingest of the raw tables, and the text round trip.
+"""Loading jobs: the source's dumps, typed ingest of raw tables, and the text round trip.
 
 ``ingest_catalog`` is the first job of a deployment: it resolves null markers
 once and writes typed columnar tables. Reports that then read those tables
@@ -11,15 +11,15 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenlytics.catalog import CATALOG_TABLES, SCHEMAS, conform, load_catalog, table_path
+from screenlytics.catalog import CATALOG_TABLES, SCHEMAS, SOURCE_FILES, conform, dump_paths, load_catalog, read_first, table_path
 from screenlytics.functions.columns import NULL_MARKER
 from screenlytics.session import in_parallel
 from screenlytics.sources.sinks import write_table
-from screenlytics.sources.tsv import LOSSLESS_TSV_OPTIONS, read_tsv, write_tsv
+from screenlytics.sources.tsv import read_written_tsv, write_tsv
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +87,31 @@ def ingest_catalog(
     return _union(frames)
 
 
+def load_source_dumps(spark: SparkSession, dump_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of the source's own dump files and store them as typed tables.
+
+    Each table is found by the name its file is delivered with, plain or
+    compressed, and written to ``out_dir/<table>.parquet``, replacing earlier output. Cells that are empty or hold
+    the null marker become null, as do numbers that can't be read; other text stays
+    as it is, and no row is dropped. A missing file is reported and skipped. Returns one row per file name: table_name,
+    found, rows_loaded and null_cells (over all columns; both null for a missing
+    file). They are counted while the rows are written, so each file is read once.
+    """
+
+    def load(name: str) -> tuple:
+        rows = read_first(spark, dump_paths(dump_dir, name), SCHEMAS[name], "tsv")
+        if rows is None:
+            log.warning("%s not found under %s; skipped", SOURCE_FILES[name], dump_dir)
+            return SOURCE_FILES[name], name, False, None, None
+        seen = Observation()
+        nulls = reduce(lambda a, b: a + b, (F.col(c).isNull().cast("long") for c in rows.columns))
+        write_table(rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("nulls")), table_path(out_dir, name))
+        return SOURCE_FILES[name], name, True, seen.get["rows"], seen.get["nulls"] or 0
+
+    found = in_parallel(load, SOURCE_FILES)
+    return spark.createDataFrame(found, "file_name string, table_name string, found boolean, rows_loaded long, null_cells long")
+
+
 def tsv_round_trip(spark: SparkSession, source_dir: str, out_dir: str, tables=CATALOG_TABLES) -> DataFrame:
     """Write each table as tab-separated text, read it back, and count differences.
 
@@ -100,7 +125,7 @@ def tsv_round_trip(spark: SparkSession, source_dir: str, out_dir: str, tables=CA
     for name in present:
         original = cat[name]
         path = f"{out_dir}/{name}.tsv"
-        back = read_tsv(spark, path, SCHEMAS[name], options=LOSSLESS_TSV_OPTIONS)
+        back = read_written_tsv(spark, path, SCHEMAS[name])
         merged = named_counts(
             rows_in=original.agg(F.count(F.lit(1))),
             rows_out=back.agg(F.count(F.lit(1))),

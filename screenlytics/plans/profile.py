@@ -38,9 +38,7 @@ def preview_tables(cat: Catalog, n: int = 5, tables=ALL_TABLES, candidates: int
 
     Only the first ``candidates`` rows of a table are read (a limit stops the
     scan early, so a preview costs the same on any table size); among them,
-    rows without null markers are preferred, so a sample reads the same before
-    and after cleaning. Pass a catalog loaded with ``clean_markers=False`` to
-    see rows as stored.
+    rows without null markers are preferred, should the catalog still hold any.
     """
     frames = []
     for name in _present(cat, tables):

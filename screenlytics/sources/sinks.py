@@ -19,8 +19,10 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "false", "mode": "PERMISSIVE"}
+# Quoted text may hold line breaks, so a part file is read as a whole.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def jsonify_complex(df: DataFrame) -> DataFrame:

@@ -203,7 +203,10 @@ class DailyCounts(FeedJob):
 
 
 class ObservationHistory(FeedJob):
-    """Each observation appended once to a history table; delivery counts kept beside it."""
+    """Each observation appended once to a history table; each batch's first deliveries and their counts kept beside it.
+
+    Files need not come in the order their rows arrived in, so the result takes the earliest delivery of all batches.
+    """
 
     name = "observation_history"
     HISTORY = T.StructType(
@@ -226,18 +229,10 @@ class ObservationHistory(FeedJob):
             feed.first_deliveries(batch).withColumn("month", F.trunc(utc_day("snapshot_at"), "month")).persist()
         )
         self.keep(self.history.fresh(firsts, batch_id))
-        _append_partition(firsts.select("tconst", "snapshot_at", "deliveries"), self.path("deliveries"), batch_id)
+        _append_partition(firsts.select(*feed.FIRST_DELIVERY_COLUMNS), self.path("deliveries"), batch_id)
 
     def result(self):
-        history = self.history.read().drop(BATCH_COL).dropDuplicates(["tconst", "snapshot_at"])
-        deliveries = (
-            self.spark.read.parquet(self.path("deliveries"))
-            .groupBy("tconst", "snapshot_at")
-            .agg(F.sum("deliveries").alias("deliveries"))
-        )
-        return history.join(deliveries, ["tconst", "snapshot_at"]).select(
-            "tconst", "snapshot_at", "received_at", "averageRating", "numVotes", "deliveries"
-        )
+        return feed.first_deliveries(self.spark.read.parquet(self.path("deliveries")), F.col("deliveries"))
 
 
 class LateArrivals(FeedJob):

@@ -7,16 +7,18 @@ from __future__ import annotations
 
 import csv
 import glob
+import gzip
 import json
 import os
 
 from pyspark.sql import functions as F
 
+from screenlytics import jobs
 from screenlytics.catalog import SCHEMAS, load_catalog
 from screenlytics.plans.batch import export_reports
-from screenlytics.plans.ingest import ingest_catalog, tsv_round_trip
-from screenlytics.sources.sinks import write_csv
-from screenlytics.sources.tsv import LOSSLESS_TSV_OPTIONS, read_tsv, write_tsv
+from screenlytics.plans.ingest import ingest_catalog, load_source_dumps, tsv_round_trip
+from screenlytics.sources.sinks import CSV_READ_OPTIONS, count_csv_rows, write_csv
+from screenlytics.sources.tsv import read_tsv, read_written_tsv, write_tsv
 from tests.conftest import make_catalog
 
 
@@ -38,11 +40,12 @@ def test_source_tsv_reads_markers_bad_numbers_short_rows_and_stray_quotes(spark,
 
 
 def test_lossless_tsv_round_trip_keeps_awkward_text(spark, tmp_path):
-    values = ['say "hi"', " outer spaces ", "", None, "[\"x\",\"y\"]", "Ünïcødé 日本 한국", '"', "a,b"]
+    breaks = ["two\nlines", "\r\n", "\r", "back\\slash\nand\\nmore", "\\Emphasis", "\\E\\n", 'a "quoted\nbreak"', "tab\there\n"]
+    values = ['say "hi"', " outer spaces ", "", None, "[\"x\",\"y\"]", "Ünïcødé 日本 한국", '"', "a,b", *breaks]
     rows = [(f"tt{i}", "movie", v, v, 0, 2000, None, 90, "Drama") for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, SCHEMAS["titles"])
     write_tsv(df, str(tmp_path / "t"))
-    back = read_tsv(spark, str(tmp_path / "t"), SCHEMAS["titles"], options=LOSSLESS_TSV_OPTIONS)
+    back = read_written_tsv(spark, str(tmp_path / "t"), SCHEMAS["titles"])
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
@@ -64,6 +67,40 @@ def test_csv_sink_writes_arrays_as_json_and_replaces_output(spark, tmp_path):
     assert json.loads(parsed["tt4"]) == [" spaced "]
 
 
+def test_csv_rows_with_line_breaks_count_once(spark, tmp_path):
+    texts = ["one\ntwo", "three\r\nfour", "\r", "plain"]
+    write_csv(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2), str(tmp_path / "r"))
+    assert count_csv_rows(spark, str(tmp_path / "r")) == 4
+    back = spark.read.options(**CSV_READ_OPTIONS).csv(str(tmp_path / "r"))
+    assert sorted(r.text for r in back.collect()) == sorted(texts)
+
+
+def test_source_dumps_load_by_their_own_names(spark, tmp_path):
+    """Made-up dumps, one compressed and all but three missing."""
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    header = lambda name: "\t".join(SCHEMAS[name].names)
+    titles = [header("titles"), 'tt1\tmovie\t"Half quoted\t Outer \t0\t1999\t\\N\t90\tDrama', "tt2\tmovie\t\t日本\t0\tsoon\t\\N\t\\N\t\\N", "tt2\tmovie\t\t日本\t0\tsoon\t\\N\t\\N\t\\N"]
+    (dumps / "title.basics.tsv").write_text("\n".join(titles) + "\n", encoding="utf-8")
+    (dumps / "title.ratings.tsv.gz").write_bytes(gzip.compress(f"{header('ratings')}\ntt1\t8.1\t12\n".encode()))
+    (dumps / "title.crew.tsv").write_text(header("crew") + "\n")
+    out = str(tmp_path / "typed")
+    found = {r.table_name: tuple(r)[2:] for r in load_source_dumps(spark, str(dumps), out).collect()}
+    # Title, year, last year, runtime and genres are null in both copies of tt2, and the last year in tt1.
+    assert found == {t: (False, None, None) for t in found} | {"titles": (True, 3, 11), "ratings": (True, 1, 0), "crew": (True, 0, 0)}
+    assert len(found) == 7
+    stored = load_catalog(spark, out, clean_markers=False)
+    assert stored.titles.where("tconst = 'tt1'").select("primaryTitle", "originalTitle", "startYear").first() == ('"Half quoted', " Outer ", 1999)
+    assert stored.ratings.schema.simpleString() == "struct<tconst:string,averageRating:float,numVotes:int>"
+
+
+def test_previews_show_no_null_markers(spark, tmp_path):
+    row = ("tt1", "movie", "Made up", "\\N", 0, None, None, None, "\\N")
+    spark.createDataFrame([row], SCHEMAS["titles"]).write.parquet(str(tmp_path / "titles.parquet"))
+    shown = json.loads(jobs.preview_tables(spark, str(tmp_path)).first().row_json)
+    assert shown["genres"] is None and shown["originalTitle"] is None and shown["primaryTitle"] == "Made up"
+
+
 def test_missing_table_fails_only_its_reports(spark, sf0001, tmp_path):
     tables = [t for t in SCHEMAS if t != "episodes"]
     source = tmp_path / "source"

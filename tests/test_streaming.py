@@ -7,14 +7,17 @@ replays a micro-batch as Structured Streaming does after a failure.
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from screenlytics.catalog import load_catalog
+from screenlytics import jobs
+from screenlytics.catalog import SCHEMAS, load_catalog
 from screenlytics.plans import feed
 from screenlytics.streaming import snapshots as S
 from screenlytics.testing import diff_rows
@@ -121,3 +124,25 @@ def test_quarantine_and_passed_rows_split_the_feed(spark, sf0001, tmp_path):
     invalid = feed_rows.where(feed.rating_reason().isNotNull())
     assert quarantined.count() == invalid.count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_a_later_file_may_hold_the_first_delivery(spark, tmp_path):
+    """Made-up deliveries of one observation, the earliest in the second file."""
+    day = lambda n: datetime.datetime(2026, 1, n, tzinfo=datetime.timezone.utc)
+    feed_dir = tmp_path / "in"
+    for number, (received, votes) in enumerate([(9, 5), (2, 4), (3, 3)]):
+        rows = [("tt1", 8.0, votes, day(1), day(received))]
+        frame = spark.createDataFrame(rows, SCHEMAS["rating_snapshots"]).coalesce(1)
+        frame.write.mode("append").parquet(str(feed_dir))
+        time.sleep(0.05 * (number < 2))
+    found = S.run_to_end(S.ObservationHistory(spark, str(tmp_path / "state")), str(feed_dir), max_files_per_trigger=1).collect()
+    assert [(r.received_at.day, r.numVotes, r.deliveries) for r in found] == [(2, 4, 3)]
+
+
+def test_feed_reports_set_rejected_deliveries_aside(spark, tmp_path, monkeypatch):
+    day = datetime.datetime(2026, 1, 1)
+    rows = [("tt1", 0.0, 1, day, day), ("tt1", None, 1, day, day), ("tt1", 8.0, 1, day, day)]
+    spark.createDataFrame(rows, SCHEMAS["rating_snapshots"]).write.parquet(str(tmp_path / "rating_snapshots.parquet"))
+    monkeypatch.setattr(jobs, "output_dir", lambda *names: str(tmp_path / "out"))
+    assert jobs.vote_growth_per_title(spark, str(tmp_path)).count() == 1
+    assert sorted(r.reason for r in spark.read.parquet(str(tmp_path / "out/quarantine")).collect()) == ["missing_rating", "rating_out_of_range"]
