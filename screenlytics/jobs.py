@@ -20,6 +20,7 @@ from screenlytics.plans import (
     basics,
     batch,
     collaborations,
+    documents,
     feed,
     genres,
     graphs,
@@ -119,6 +120,7 @@ genre_pair_lift = over_catalog(genres.genre_pair_lift)
 # Pairs of people.
 writer_director_partners = report_job(collaborations.writer_director_partners)
 frequent_costars = report_job(collaborations.frequent_costars)
+shared_team_titles = over_catalog(collaborations.shared_team_titles)
 
 # Series.
 season_mean_ratings = report_job(series.season_mean_ratings)
@@ -171,6 +173,11 @@ def tsv_round_trip(spark: SparkSession, directory: str) -> DataFrame:
     return ingest.tsv_round_trip(spark, directory, output_dir(spark, "tsv", directory))
 
 
+def title_documents(spark: SparkSession, directory: str) -> DataFrame:
+    """Export one nested JSON document per title and return them."""
+    return documents.export_title_documents(spark, load_catalog(spark, directory), output_dir(spark, "documents", directory))
+
+
 def report_export_batch(spark: SparkSession, directory: str) -> DataFrame:
     """Run every report and write each to its own CSV folder."""
     return batch.export_reports(spark, load_catalog(spark, directory), output_dir(spark, "report-batch", directory))
@@ -203,6 +210,7 @@ def feed_report(report: Callable[[Catalog], DataFrame]) -> Job:
 vote_growth_per_title = feed_report(feed.vote_growth_per_title)
 rating_change_events = feed_report(feed.rating_change_events)
 snapshot_ratings_reconcile = over_catalog(feed.snapshot_ratings_reconcile)
+month_end_ratings = over_catalog(feed.month_end_ratings)
 
 
 # The rating snapshot feed, streamed in arrival order from the folder's feed file.

@@ -9,6 +9,7 @@ from screenlytics.catalog import Catalog
 from screenlytics.operators.lists import explode_cross_lists
 from screenlytics.operators.pairs import weighted_member_pairs
 from screenlytics.operators.ranking import first_per_group, top_k_per_group
+from screenlytics.operators.similar_sets import similar_sets
 from screenlytics.plans.relations import movies, performer_credits, with_rating
 from screenlytics.plans.sql_prelude import CLEAN_VIEWS
 
@@ -97,3 +98,27 @@ SELECT top.actor1, x.primaryName AS firstActor, top.actor2, y.primaryName AS sec
 FROM top JOIN n x ON top.actor1 = x.nconst JOIN n y ON top.actor2 = y.nconst
 WHERE x.primaryName IS NOT NULL AND y.primaryName IS NOT NULL AND x.primaryName <> y.primaryName
 """
+
+
+def shared_team_titles(cat: Catalog, min_team: int = 3, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of titles made by largely the same people: related works, or one listed twice.
+
+    A title's team is everyone credited in it, once each. Episodes are left out, as are teams of fewer
+    than ``min_team``. The similarity is the share of people of either team that are in both, taken in whole hundredths.
+    """
+    works = cat.titles.where(F.coalesce(F.col("titleType") != "tvEpisode", F.lit(True))).select("tconst")
+    teams = cat.principals.select("tconst", "nconst").join(works, "tconst", "left_semi")
+    pairs = similar_sets(teams, "tconst", "nconst", round(100 * min_similarity), min_team)
+    return pairs.select(F.col("a").alias("tconst_a"), F.col("b").alias("tconst_b"), "shared", (F.col("shared") / F.col("total")).alias("similarity"))
+
+
+SHARED_TEAM_TITLES_SQL = CLEAN_VIEWS + """
+, team AS (SELECT DISTINCT p.tconst, p.nconst FROM p JOIN t ON p.tconst = t.tconst
+           WHERE t.titleType IS DISTINCT FROM 'tvEpisode' AND p.nconst IS NOT NULL),
+size AS (SELECT tconst, count(*) AS n FROM team GROUP BY tconst HAVING count(*) >= 3),
+paired AS (SELECT x.tconst AS tconst_a, y.tconst AS tconst_b, count(*) AS shared
+         FROM team x JOIN team y ON x.nconst = y.nconst AND x.tconst < y.tconst GROUP BY 1, 2)
+SELECT tconst_a, tconst_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM paired JOIN size a ON a.tconst = tconst_a JOIN size b ON b.tconst = tconst_b
+WHERE 2 * shared >= a.n + b.n - shared
+"""

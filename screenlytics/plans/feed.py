@@ -397,3 +397,45 @@ FROM r FULL OUTER JOIN cur ON r.tconst = cur.tconst
 WHERE r.tconst IS NULL OR cur.tconst IS NULL
    OR r.rating IS DISTINCT FROM cur.averageRating OR r.numVotes IS DISTINCT FROM cur.numVotes
 """
+
+
+def month_end_ratings(cat: Catalog) -> DataFrame:
+    """Each title's rating at the end of every month: as it was known then, and as late arrivals corrected it.
+
+    A row stands for each month in which one of a title's valid deliveries was observed or arrived. A month keeps only its newest observation on
+    either axis, and these carry forward, so a title never has more rows in the window than months.
+    """
+    month = lambda at: F.trunc(utc_day(at), "month")
+    rows = valid_deliveries(cat.rating_snapshots).select("tconst", month("snapshot_at").alias("observed"), month("received_at").alias("arrived"), F.struct("snapshot_at", "received_at", "numVotes", "averageRating").alias("row"))
+    nothing = F.when(F.lit(False), F.col("row"))
+    entry = lambda at, known, final: F.struct(at.alias("month"), known.alias("known"), final.alias("final"))
+    entries = F.array(
+        entry(F.col("observed"), nothing, F.col("row")),
+        entry(F.greatest("observed", "arrived"), F.col("row"), nothing),
+        entry(F.col("arrived"), nothing, nothing),
+    )
+    months = rows.select("tconst", F.inline(entries)).groupBy("tconst", "month").agg(F.max("known").alias("known"), F.max("final").alias("final"))
+    so_far = Window.partitionBy("tconst").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = months.select("tconst", "month", F.max("known").over(so_far).alias("known"), F.max("final").over(so_far).alias("final"))
+    values = {f"{kind}_{name}": value(f"{kind}.{column}") for kind in ("known", "final") for name, column, value in (("rating", "averageRating", rating_1dp), ("votes", "numVotes", F.col))}
+    revised = ~(values["known_rating"].eqNullSafe(values["final_rating"]) & values["known_votes"].eqNullSafe(values["final_votes"]))
+    return carried.select("tconst", "month", *(c.alias(name) for name, c in values.items()), revised.alias("revised"))
+
+
+MONTH_END_RATINGS_SQL = r"""
+WITH f AS (SELECT tconst, numVotes, averageRating, snapshot_at, received_at,
+                  CAST(CAST(round(CAST(averageRating AS DOUBLE) * 10) AS BIGINT) AS DOUBLE) / 10 AS rating,
+                  CAST(date_trunc('month', timezone('UTC', snapshot_at)) AS DATE) AS observed,
+                  CAST(date_trunc('month', timezone('UTC', received_at)) AS DATE) AS arrived
+           FROM rating_snapshots WHERE averageRating BETWEEN 1.0 AND 10.0),
+m AS (SELECT tconst, observed AS month FROM f UNION SELECT tconst, arrived FROM f),
+j AS (SELECT m.tconst, m.month, f.* EXCLUDE (tconst), row_number() OVER (PARTITION BY m.tconst, m.month, f.arrived <= m.month
+             ORDER BY snapshot_at DESC, received_at DESC, numVotes DESC NULLS LAST, averageRating DESC) AS known_place,
+             row_number() OVER (PARTITION BY m.tconst, m.month
+             ORDER BY snapshot_at DESC, received_at DESC, numVotes DESC NULLS LAST, averageRating DESC) AS final_place
+      FROM m JOIN f ON m.tconst = f.tconst AND f.observed <= m.month)
+SELECT m.tconst, m.month, k.rating AS known_rating, k.numVotes AS known_votes, l.rating AS final_rating, l.numVotes AS final_votes,
+       k.rating IS DISTINCT FROM l.rating OR k.numVotes IS DISTINCT FROM l.numVotes AS revised
+FROM m LEFT JOIN j k ON k.tconst = m.tconst AND k.month = m.month AND k.arrived <= m.month AND k.known_place = 1
+LEFT JOIN j l ON l.tconst = m.tconst AND l.month = m.month AND l.final_place = 1
+"""

@@ -50,6 +50,8 @@ def normalize(value):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     return value

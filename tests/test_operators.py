@@ -13,6 +13,7 @@ from screenlytics.operators.lists import explode_list, sorted_pairs
 from screenlytics.operators.pairs import group_stars, weighted_member_pairs
 from screenlytics.operators.ranking import first_per_group, percent_rank_rows, rank_rows, top_k_per_group
 from screenlytics.operators.graph import connected_components
+from screenlytics.operators.similar_sets import similar_sets
 
 
 def brute_rank(scores, dense=False):
@@ -128,3 +129,20 @@ def test_partitioned_rank_matches_brute_force(spark, dense, buckets):
         members = [r for r in rows if r[1] == key]
         expected = brute_rank([r[2] for r in members], dense)
         assert [got[r[0]] for r in members] == expected
+
+
+@pytest.mark.parametrize("percent", [50, 67, 80, 100])
+def test_similar_sets_match_all_pairs(spark, percent):
+    """Made-up sets of which nearly all hold one member, with copies and near copies."""
+    rng = random.Random(percent)
+    sets = {f"s{i:03d}": set(rng.sample(range(60), rng.randint(1, 8))) | ({99} if rng.random() < 0.9 else set()) for i in range(80)}
+    for i in range(80, 160):
+        sets[f"s{i:03d}"] = set(rng.choice(list(sets.values()))) ^ set(rng.sample(range(60), rng.randint(0, 2)))
+    rows = [(key, m) for key, members in sets.items() for m in members for _ in range(rng.choice([1, 1, 2]))] + [(None, 1), ("s000", None)]
+    found = similar_sets(spark.createDataFrame(rows, "key string, m int"), "key", "m", percent, least_size=2).collect()
+    expected = {
+        (a, b, len(x & y), len(x | y))
+        for a, x in sets.items() for b, y in sets.items()
+        if a < b and min(len(x), len(y)) > 1 and 100 * len(x & y) >= percent * len(x | y)
+    }
+    assert len(found) == len(expected) > 10 and {tuple(r) for r in found} == expected

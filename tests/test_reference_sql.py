@@ -17,7 +17,7 @@ from screenlytics.testing import diff_rows, duckdb_query
 
 MODULES = [
     "titles", "people", "genres", "collaborations", "series", "relations",
-    "profile", "quality", "feed", "approx", "basics",
+    "profile", "quality", "feed", "approx", "basics", "documents",
 ]
 # Queries whose batch function has a different name than its SQL.
 FUNCTION_FOR = {"snapshot_latest_upsert": "snapshot_latest"}
