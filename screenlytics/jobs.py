@@ -26,6 +26,7 @@ from screenlytics.plans import (
     graphs,
     ingest,
     people,
+    predictions,
     profile,
     quality,
     relations,
@@ -189,6 +190,12 @@ costar_distance = over_catalog(graphs.costar_distance)
 costar_pagerank = over_catalog(graphs.costar_pagerank)
 director_writer_reach = over_catalog(graphs.director_writer_reach)
 
+# Models.
+def rating_prediction(spark: SparkSession, directory: str) -> DataFrame:
+    """Predict the rating of every archived title, rated or not."""
+    return predictions.predict_ratings(spark.read.parquet(table_path(directory, "archive_titles")))
+
+
 # Approximate statistics.
 approx_yearly_distinct_performers = over_catalog(approx.approx_yearly_distinct_performers)
 approx_vote_quantiles_by_genre = over_catalog(approx.approx_vote_quantiles_by_genre)

@@ -9,6 +9,7 @@ output and a stopped stream resumes. A session may name another place for these
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable
@@ -59,6 +60,18 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{base.rstrip('/')}/{job}/{name.rpartition('/')[2]}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller got from :func:`work_dir`, or made in one, and no longer reads."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of queries that nothing refers to any more. It does so only when memory is collected."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint location."""
     return f"{checkpoint_dir(spark).rstrip('/')}/screenlytics/{purpose}/{uuid.uuid4().hex}"
