@@ -39,13 +39,16 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, adding no special tokens.
+
+    A text that spells one out, such as an end mark, gets its id there.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         self.alone: dict[str, bytes] = {}
@@ -54,6 +57,8 @@ class Encoder:
         """The ids of the whole text, joined as bytes; none for null."""
         if not text:
             return b""
+        if any(mark in text for mark in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if RUN_OF_SPACE.search(text):
             return self._join(PIECE.findall(text), "", self.alone)
         # After a space stands a piece, or a line break with its piece.
