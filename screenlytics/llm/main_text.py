@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>")
-ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 # Elements whose content is no text of the page.
 UNSEEN = frozenset("script style template noscript title textarea iframe svg math object canvas audio video select datalist".split())
@@ -37,6 +37,8 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "option": {"option", "optgroup"},
 }
+# These hold text themselves. Only a name that says nothing else makes one boilerplate.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 PAGE_PARTS = frozenset("nav footer aside menu dialog button search".split())
 PAGE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 # Words of class names and ids. Like forms, these may also stand around the main text.
@@ -85,16 +87,18 @@ class Element:
                 names = value.split()
                 is_post = self.tag == "article" or "post" in names or "hentry" in names
                 for one in names:
-                    words = set(re.split(r"[^a-z]+", one))
+                    words = set(re.split(r"[^a-z]+", one)) - {""}
                     if is_post and one.startswith(("category-", "tag-")):
                         continue  # it tells of the subject
                     if words & {"has", "with", "no", "without"}:
                         continue  # it tells of another element
-                    if words & BOILERPLATE_NAMES:
+                    if words <= BOILERPLATE_NAMES if self.tag in TEXT_BLOCKS else words & BOILERPLATE_NAMES:
                         self.named = True
                     elif words & CONTENT_NAMES:
                         self.content = max(self.content, IN_CONTENT)
-            elif name == "hidden" or (name == "aria-hidden" and value == "true") or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+            elif name == "style":
+                self.boilerplate |= bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value))
+            elif name == "hidden" or (name == "aria-hidden" and value == "true"):
                 self.boilerplate = True
 
 
@@ -223,37 +227,48 @@ def content_side(gains: list[int], edges: list[tuple[int, int, int]]) -> list[bo
     """For each block, whether the minimum cut leaves it on the content side.
 
     A gain is the capacity from the source (content) if positive, else to the sink. A
-    maximum flow sends gains over the edges to the losses they can still reach; blocks
-    that can't reach an unmet loss afterwards are content.
+    maximum flow sends each gain over the edges to the nearest losses it can still reach. What a block reaches without
+    finding one is closed: no flow can leave it any more. Blocks that can't reach an unmet loss afterwards are content.
     """
     left = list(gains)
     room: list[dict[int, int]] = [{} for _ in gains]
     for a, b, capacity in edges:
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
-    while True:
-        towards = {i: i for i, x in enumerate(left) if x < 0}  # the next block on the way to a loss
-        queue, source = deque(towards), None
-        while queue and source is None:
-            b = queue.popleft()
-            for a in room[b]:
-                if a not in towards and room[a][b] > 0:
-                    towards[a] = b
-                    queue.append(a)
-                    if left[a] > 0:
-                        source = a
-                        break
-        if source is None:
-            return [i not in towards for i in range(len(gains))]
-        path = [source]
-        while towards[path[-1]] != path[-1]:
-            path.append(towards[path[-1]])
-        flow = min(left[source], -left[path[-1]], *(room[a][b] for a, b in zip(path, path[1:])))
-        left[source] -= flow
-        left[path[-1]] += flow
-        for a, b in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    closed: set[int] = set()
+    for source in range(len(gains)):
+        while left[source] > 0 and source not in closed:
+            came_from, queue, loss = {source: source}, deque([source]), None
+            while queue and loss is None:
+                a = queue.popleft()
+                for b, capacity in room[a].items():
+                    if capacity > 0 and b not in came_from and b not in closed:
+                        came_from[b] = a
+                        queue.append(b)
+                        if left[b] < 0:
+                            loss = b
+                            break
+            if loss is None:
+                closed.update(came_from)
+                break
+            path = [loss]
+            while path[-1] != source:
+                path.append(came_from[path[-1]])
+            flow = min(left[source], -left[loss], *(room[a][b] for b, a in zip(path, path[1:])))
+            left[source] -= flow
+            left[loss] += flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    reaching = {i for i, x in enumerate(left) if x < 0}
+    queue = deque(reaching)
+    while queue:
+        b = queue.popleft()
+        for a in room[b]:
+            if a not in reaching and room[a][b] > 0:
+                reaching.add(a)
+                queue.append(a)
+    return [i not in reaching for i in range(len(gains))]
 
 
 def page_text(source: str | None) -> str:

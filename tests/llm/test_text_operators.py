@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import zlib
 
 import numpy as np
@@ -39,6 +40,20 @@ def test_closed_icons_hide_no_text():
         assert page_text(f"{icon}<article><p>{LONG}</p></article><svg></svg>") == page_text(f"{icon}<article><p>{LONG}</p></article>") == LONG
 
 
+def test_only_an_elements_own_names_count():
+    for start in ('<article aria-label="The hidden cost of rent">', "<article><div title='a hidden valley'>", '<article data-hidden="false">', "<article data-x='class=ad'>"):
+        assert page_text(f"{start}<p>{LONG}</p></article>") == LONG, start
+    assert page_text(f'<article><p>{LONG}</p><p class="notice-period">Four weeks.</p><p class="cookie-notice">We bake.</p></article>') == f"{LONG}\n\nFour weeks."
+    assert page_text(f'<article><p>{LONG}</p><p title="x" hidden>Gone.</p><p style="display: none">Gone.</p></article>') == LONG
+
+
+def test_long_pages_take_little_time():
+    page = "".join(f"<article><p>{LONG}</p><p>No.</p></article><nav><p>{LONG}</p></nav>" for _ in range(5_000))
+    begin = time.process_time()
+    assert page_text(page).count("\n\n") == 2 * 5_000 - 1
+    assert time.process_time() - begin < 8
+
+
 def test_the_cut_is_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):
@@ -86,7 +101,6 @@ TEXTS = [None, "", "a", "  two  spaces \n \n and\ttabs ", "it's <|endoftext|> do
 
 def test_pieces_encode_like_whole_texts():
     plain = Tokenizer.from_file(vocabulary_path())
-    plain.encode_special_tokens = True
     rng = np.random.default_rng(2)
     mixed = ["".join(rng.choice(list(" \n\t ab1,.'sé日\x1c"), 12)) for _ in range(3000)]
     for text in TEXTS[1:] + mixed:
