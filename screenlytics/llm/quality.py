@@ -82,7 +82,8 @@ def count_grams(docs: DataFrame, known: DataFrame) -> DataFrame:
                     grams, n = _summed(parts)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind)), pa.array(grams), pa.array(n)], ["trusted", "gram", "n"])
 
-    return docs.join(known, "doc_id").select("trusted", "text").mapInArrow(counted, f"trusted boolean, {GRAM_SCHEMA}").groupBy("trusted", "gram").agg(F.sum("n").alias("n"))
+    # A merge join at every size: labels grow with the corpus, so they are never sent to all tasks.
+    return docs.join(known.hint("merge"), "doc_id").select("trusted", "text").mapInArrow(counted, f"trusted boolean, {GRAM_SCHEMA}").groupBy("trusted", "gram").agg(F.sum("n").alias("n"))
 
 
 def fit(counts: DataFrame, path: str) -> list[tuple[DataFrame, DataFrame]]:
