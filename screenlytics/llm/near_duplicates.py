@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.hashing import mixed, shingle_sets
+from screenlytics.session import release_shuffles
 
 # A pair of similarity 0.8 agrees on none of the bands with probability (1 - 0.8**4)**32, 5e-8.
 BANDS, ROWS = 32, 4
@@ -36,6 +37,9 @@ SIGNATURE_SCHEMA = f"doc_id long, class binary, n_shingles long, {', '.join(f'{s
 MEMBER_COLUMNS = ["turn", "doc_id", "n_shingles", *SKETCHES, "band"]
 MEMBER_SCHEMA = ", ".join(f"{c} long" for c in MEMBER_COLUMNS)
 PAIR_SCHEMA = "a long, b long"
+# Each shingle turns over one of so many bits. Sets can't differ in fewer shingles than bits.
+PARITY_WORDS = 16
+SET_SCHEMA = "doc_id long, parity array<long>, shingles array<long>"
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -74,7 +78,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's whole shingle set."""
+    """Each document's whole shingle set, and the parities of its shingles in every bit."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +87,18 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 sets = list(shingle_sets(some.column("text").to_pylist(), width))
                 ends = np.cumsum([0, *map(len, sets)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view("i8")))
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), lists], ["doc_id", "shingles"])
+                turned = [np.bincount((s >> np.uint64(32)).astype("i8") % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) for s in sets]
+                parity = np.packbits((np.array(turned) & 1).astype(bool), axis=1).view("<i8")
+                parities = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * PARITY_WORDS, pa.int32()), pa.array(parity.ravel()))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), parities, lists], ["doc_id", "parity", "shingles"])
 
-    return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
+    return docs.mapInArrow(listed, SET_SCHEMA)
+
+
+def _may_share(percent: int) -> Column:
+    """Whether members ``l`` and ``r`` can be similar, from the bits in which their parities differ. No link is lost."""
+    differ = sum(F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i])) for i in range(PARITY_WORDS))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("l.n_shingles") + F.col("r.n_shingles"))
 
 
 def _alike(percent: int) -> Column:
@@ -115,8 +128,8 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
     is never linked. Other columns are ignored. Results of the steps are kept in the shared folder ``scratch``.
 
     The members of a bucket are compared with one of them first. Those that this leaves outside
-    its group are compared with a few more members, and what still stands apart with all. No
-    pair is compared twice. So no link inside a bucket is missed, while a large group of copies,
+    its group are compared with a few more members, and what still stands apart with all that the parities of
+    their shingles leave possible. No pair is compared twice. So no link inside a bucket is missed, while a large group of copies,
     each of them similar to many others, costs a few comparisons a member.
     """
     spark = docs.sparkSession
@@ -139,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
     members.select("doc_id").distinct().write.parquet(f"{scratch}/compared")
     compared = spark.read.schema("doc_id long").parquet(f"{scratch}/compared")
     _sets(docs.join(compared, "doc_id", "left_semi"), width).write.parquet(f"{scratch}/sets")
-    sets = spark.read.schema("doc_id long, shingles array<long>").parquet(f"{scratch}/sets")
+    sets = spark.read.schema(SET_SCHEMA).parquet(f"{scratch}/sets")
 
     place = F.row_number().over(Window.partitionBy("band").orderBy("turn", "doc_id"))
     members.withColumn("place", place).where(F.col("place") <= FIRST_MEMBERS[-1]).write.parquet(f"{scratch}/first")
@@ -156,13 +169,20 @@ def near_duplicate_groups(docs: DataFrame, scratch: str, width: int = 5, percent
             apart = spark.read.schema(f"{MEMBER_SCHEMA}, component long").parquet(f"{scratch}/apart-{step}")
         else:
             grouped = first.where("place = 1").withColumn("component", F.col("doc_id"))
-        met = apart.alias("l").join(grouped.alias("r"), "band").where((F.col("l.component") != F.col("r.component")) & _alike(percent))
+        alike = (F.col("l.component") != F.col("r.component")) & _alike(percent)
+        if others is None:
+            # All members of a bucket meet here, and most are nearly similar: only those that can be linked leave the join.
+            with_parity = lambda rows: rows.join(sets.select("doc_id", "parity"), "doc_id")
+            grouped = with_parity(grouped.join(apart.select("band").distinct(), "band", "left_semi"))
+            apart, alike = with_parity(apart), alike & _may_share(percent)
+        met = apart.alias("l").join(grouped.alias("r"), "band").where(alike)
         pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
         (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).write.parquet(f"{scratch}/pairs-{step}")
         pairs = spark.read.schema(PAIR_SCHEMA).parquet(f"{scratch}/pairs-{step}")
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = _links(pairs, sets, percent, f"{scratch}/links-{step}")
         links = found if links is None else links.unionByName(found)
+        release_shuffles(spark)
 
     groups = connected_components(copies.unionByName(links))
     component = F.coalesce("component", "doc_id")
