@@ -21,16 +21,19 @@ from screenlytics.plans import (
     batch,
     collaborations,
     documents,
+    extracts,
     feed,
     genres,
     graphs,
     ingest,
+    namesakes,
     people,
     predictions,
     profile,
     quality,
     relations,
     series,
+    suggestions,
     titles,
 )
 from screenlytics.session import output_dir
@@ -179,6 +182,11 @@ def title_documents(spark: SparkSession, directory: str) -> DataFrame:
     return documents.export_title_documents(spark, load_catalog(spark, directory), output_dir(spark, "documents", directory))
 
 
+def catalog_extract(spark: SparkSession, directory: str) -> DataFrame:
+    """Write a self-contained catalog of the horror titles and count its rows."""
+    return extracts.catalog_extract(spark, load_catalog(spark, directory), output_dir(spark, "extract", directory))
+
+
 def report_export_batch(spark: SparkSession, directory: str) -> DataFrame:
     """Run every report and write each to its own CSV folder."""
     return batch.export_reports(spark, load_catalog(spark, directory), output_dir(spark, "report-batch", directory))
@@ -196,6 +204,16 @@ def rating_prediction(spark: SparkSession, directory: str) -> DataFrame:
     return predictions.predict_ratings(spark.read.parquet(table_path(directory, "archive_titles")))
 
 
+def genre_inference(spark: SparkSession, directory: str) -> DataFrame:
+    """Suggest the genres of every archived title, stored or not."""
+    return suggestions.suggest_genres(*(spark.read.parquet(table_path(directory, name)) for name in ("archive_titles", "archive_credits")))
+
+
+def namesake_resolution(spark: SparkSession, directory: str) -> DataFrame:
+    """Find the archived person records that are one person's."""
+    return namesakes.resolve_namesakes(*(spark.read.parquet(table_path(directory, name)) for name in ("archive_people", "archive_credits")))
+
+
 # Approximate statistics.
 approx_yearly_distinct_performers = over_catalog(approx.approx_yearly_distinct_performers)
 approx_vote_quantiles_by_genre = over_catalog(approx.approx_vote_quantiles_by_genre)
@@ -218,6 +236,7 @@ vote_growth_per_title = feed_report(feed.vote_growth_per_title)
 rating_change_events = feed_report(feed.rating_change_events)
 snapshot_ratings_reconcile = over_catalog(feed.snapshot_ratings_reconcile)
 month_end_ratings = over_catalog(feed.month_end_ratings)
+weekly_vote_chart = over_catalog(feed.weekly_vote_chart)
 
 
 # The rating snapshot feed, streamed in arrival order from the folder's feed file.

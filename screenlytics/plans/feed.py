@@ -439,3 +439,35 @@ SELECT m.tconst, m.month, k.rating AS known_rating, k.numVotes AS known_votes, l
 FROM m LEFT JOIN j k ON k.tconst = m.tconst AND k.month = m.month AND k.arrived <= m.month AND k.known_place = 1
 LEFT JOIN j l ON l.tconst = m.tconst AND l.month = m.month AND l.final_place = 1
 """
+
+
+def weekly_vote_chart(cat: Catalog, size: int = 20) -> DataFrame:
+    """The titles that gained the most votes in each week, with last week's place and the weeks they have charted.
+
+    Weeks begin on Monday, UTC. A title's gain is the difference between its newest votes observed by the week's end and by its start, whenever
+    these arrived; its first week has none. Equal gains share a place, and all titles at the last place are listed. A title's observations are
+    reduced to one per week before they are put in order, and each task passes on only its own best of a week.
+    """
+    monday = F.trunc(utc_day("snapshot_at"), "week").alias("week")
+    counted = valid_deliveries(cat.rating_snapshots).where("numVotes is not null")
+    weekly = counted.groupBy("tconst", monday).agg(F.max(F.struct("snapshot_at", "numVotes"))["numVotes"].cast("long").alias("votes"))
+    by_week = Window.partitionBy("tconst").orderBy("week")
+    gains = weekly.select("tconst", "week", (F.col("votes") - F.lag("votes").over(by_week)).alias("gain")).where("gain > 0")
+    chart = gains.withColumn("place", F.rank().over(Window.partitionBy("week").orderBy(F.desc("gain")))).where(F.col("place") <= size)
+    week_before = F.lag("week").over(by_week) == F.date_sub("week", 7)
+    history = chart.withColumn("previous_place", F.when(week_before, F.lag("place").over(by_week))).withColumn("weeks_on_chart", F.row_number().over(by_week).cast("long"))
+    named = history.join(cat.titles.select("tconst", "primaryTitle"), "tconst", "left")
+    return named.select("week", "place", "tconst", "primaryTitle", "gain", "previous_place", "weeks_on_chart")
+
+
+WEEKLY_VOTE_CHART_SQL = CLEAN_VIEWS + r"""
+, f AS (SELECT tconst, snapshot_at, max(numVotes) AS votes, CAST(date_trunc('week', timezone('UTC', snapshot_at)) AS DATE) AS week
+        FROM rating_snapshots WHERE averageRating BETWEEN 1.0 AND 10.0 AND numVotes IS NOT NULL GROUP BY ALL),
+g AS (SELECT w.tconst, w.week, (SELECT arg_max(votes, snapshot_at) FROM f WHERE f.tconst = w.tconst AND f.week <= w.week)
+                             - (SELECT arg_max(votes, snapshot_at) FROM f WHERE f.tconst = w.tconst AND f.week < w.week) AS gain
+      FROM (SELECT DISTINCT tconst, week FROM f) w),
+k AS (SELECT *, rank() OVER (PARTITION BY week ORDER BY gain DESC) AS place FROM g WHERE gain > 0 QUALIFY place <= 20)
+SELECT k.week, k.place, k.tconst, t.primaryTitle, CAST(k.gain AS BIGINT) AS gain, b.place AS previous_place,
+       (SELECT count(*) FROM k x WHERE x.tconst = k.tconst AND x.week <= k.week) AS weeks_on_chart
+FROM k LEFT JOIN t ON t.tconst = k.tconst LEFT JOIN k b ON b.tconst = k.tconst AND b.week = k.week - INTERVAL 7 DAY
+"""
