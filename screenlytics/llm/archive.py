@@ -7,6 +7,8 @@ original record back, whether it was written in full or as a revisit of an earli
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ LEAST_REVISIT_BYTES = 100
 ID_PREFIX = "urn:page:"
 
 
-def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> None:
+def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST_REVISIT_BYTES, captured_at: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to the archive at ``path``.
 
     The payload is the html in UTF-8; null counts as empty. Of the records that share a
@@ -22,8 +24,10 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST_
     response and the others revisit it. Shorter payloads aren't worth a reference: all
     their records are responses. Rows that repeat the smallest page id are responses too,
     and so is a row without a page id. A null url leaves its header line out, and line
-    breaks in a url are escaped. Other columns are ignored.
+    breaks in a url are escaped. Every record is dated ``captured_at``, an aware datetime, or else
+    the time of this call. Other columns are ignored.
     """
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     records = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload")).withColumn(
         "digest", F.sha2("payload", 256)
@@ -48,6 +52,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST_
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisits, "revisit").otherwise("response")),
         F.concat(F.lit(f"WARC-Record-ID: <{ID_PREFIX}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), line_safe),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.when(revisits, F.concat(F.lit(f"WARC-Refers-To: <{ID_PREFIX}"), F.col("first_id"), F.lit(">"))),

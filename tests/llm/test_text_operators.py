@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import zlib
 
@@ -94,6 +95,7 @@ def test_an_archive_gives_its_records_back(spark, tmp_path):
     assert got[3].payload_digest == hashlib.sha256(big.encode()).hexdigest()
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 3
     assert all(bytes(r.record).startswith(b"WARC/1.1\r\n") for r in archive.warc_bytes(records).collect())
+    assert all(re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.header) for r in got.values())
 
 
 TEXTS = [None, "", "a", "  two  spaces \n \n and\ttabs ", "it's <|endoftext|> don't've", "日本 été 1234 abc123", "\x1c sep\x85", "word " * 3000]
