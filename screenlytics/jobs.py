@@ -20,6 +20,7 @@ from screenlytics.plans import (
     basics,
     batch,
     collaborations,
+    crosswalk,
     documents,
     extracts,
     feed,
@@ -187,6 +188,11 @@ def catalog_extract(spark: SparkSession, directory: str) -> DataFrame:
     return extracts.catalog_extract(spark, load_catalog(spark, directory), output_dir(spark, "extract", directory))
 
 
+def catalog_crosswalk(spark: SparkSession, directory: str) -> DataFrame:
+    """Find the catalog id of every archived title."""
+    return crosswalk.catalog_crosswalk(spark.read.parquet(table_path(directory, "archive_titles")), load_catalog(spark, directory))
+
+
 def report_export_batch(spark: SparkSession, directory: str) -> DataFrame:
     """Run every report and write each to its own CSV folder."""
     return batch.export_reports(spark, load_catalog(spark, directory), output_dir(spark, "report-batch", directory))
