@@ -17,11 +17,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenlytics.llm.hashing import WHITE, mixed, part_hashes, prefix_sums
+from screenlytics.session import release_shuffles, remove_folder
 
 LENGTH = 400
 # Bytes that a sampled suffix is ordered by. More of them leave fewer false candidates, and
@@ -143,6 +144,13 @@ def _window_hashes(docs: DataFrame, length: int, words: int | None) -> DataFrame
     return docs.mapInArrow(hashed, "doc_key long, starts array<int>, windows array<long>")
 
 
+def _runs(starts: DataFrame) -> DataFrame:
+    """The first and last of each run of neighbouring places (doc_key, start), which may repeat."""
+    place = F.dense_rank().over(Window.partitionBy("doc_key").orderBy("start"))
+    runs = starts.withColumn("run", F.col("start") - place).groupBy("doc_key", "run")
+    return runs.agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("run")
+
+
 def _without(text: bytes, firsts: list[int], ends: np.ndarray) -> tuple[bytes, int]:
     """A text without the given parts, which may overlap, and how many runs were taken out."""
     change = np.zeros(len(text) + 1, "i8")
@@ -207,6 +215,8 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     entries = samples.select("doc_key", F.inline(F.arrays_zip("prefixes", "spans", "firsts", "lasts"))).toDF("doc_key", "prefix", "span", "first", "last")
     entries.join(spark.read.schema("prefix long").parquet(f"{scratch}/repeated"), "prefix", "left_semi").select("doc_key", "prefix", "span", "first", "last").write.parquet(f"{scratch}/anchors")
     anchors = spark.read.schema(ANCHOR_SCHEMA).parquet(f"{scratch}/anchors")
+    for done in ("samples", "arrays", "repeated"):
+        remove_folder(spark, f"{scratch}/{done}")
 
     # Where all text around a suffix occurs again, all its windows do. Of these one stands for all in what follows.
     anchors.groupBy("prefix", "span").agg(F.count("*").alias("copies"), F.min(F.struct("doc_key", "first", "last")).alias("one")).write.parquet(f"{scratch}/spans")
@@ -223,6 +233,11 @@ def remove_repeats(docs: DataFrame, scratch: str, length: int = LENGTH, batches:
     windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window").write.parquet(f"{scratch}/repeated-windows")
     again = windows.join(spark.read.schema("window long").parquet(f"{scratch}/repeated-windows"), "window", "left_semi")
 
-    parts = copied.select("doc_key", "first", "last").unionByName(again.select("doc_key", F.col("start").alias("first"), F.col("start").alias("last")))
-    parts = parts.groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    parts = copied.select("doc_key", "first", "last").unionByName(_runs(again.select("doc_key", "start")))
+    parts.groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("parts")).write.parquet(f"{scratch}/parts")
+    # Texts are shuffled twice, so what the first time left goes before the second.
+    for done in ("anchors", "spans", "ranges", "windows", "repeated-windows"):
+        remove_folder(spark, f"{scratch}/{done}")
+    release_shuffles(spark)
+    parts = spark.read.schema("doc_key long, parts array<struct<first: int, last: int>>").parquet(f"{scratch}/parts")
     return _cleaned(docs.join(parts, "doc_key", "left").select("doc_id", "text", "others", F.col("parts.first").alias("firsts"), F.col("parts.last").alias("lasts")), length, words)
