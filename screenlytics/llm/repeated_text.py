@@ -29,6 +29,8 @@ LENGTH = 400
 # take more suffixes.
 PREFIX = 160
 DOCS_PER_BATCH = 500
+# Places in so many bytes of a text are put together by one task.
+PART = 4096
 SAMPLE_SCHEMA = "doc_key long, prefixes array<long>, spans array<long>, firsts array<int>, lasts array<int>"
 ARRAY_SCHEMA = "prefix long, copies long"
 ANCHOR_SCHEMA = "doc_key long, prefix long, span long, first int, last int"
@@ -145,10 +147,13 @@ def _window_hashes(docs: DataFrame, length: int, words: int | None) -> DataFrame
 
 
 def _runs(starts: DataFrame) -> DataFrame:
-    """The first and last of each run of neighbouring places (doc_key, start), which may repeat."""
-    place = F.dense_rank().over(Window.partitionBy("doc_key").orderBy("start"))
-    runs = starts.withColumn("run", F.col("start") - place).groupBy("doc_key", "run")
-    return runs.agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("run")
+    """The first and last of each run of neighbouring places (doc_key, start), which may repeat.
+
+    Runs end where a part of the text ends, so that several tasks share a long text.
+    """
+    place = F.dense_rank().over(Window.partitionBy("doc_key", "part").orderBy("start"))
+    runs = starts.withColumn("part", F.expr(f"start div {PART}")).withColumn("run", F.col("start") - place).groupBy("doc_key", "part", "run")
+    return runs.agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("part", "run")
 
 
 def _without(text: bytes, firsts: list[int], ends: np.ndarray) -> tuple[bytes, int]:
