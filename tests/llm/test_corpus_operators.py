@@ -68,7 +68,9 @@ def test_components_close_long_chains(spark):
 
 
 def test_repeats_match_all_windows(spark, tmp_path):
-    texts, length = [*_texts(2, 30), "ab" * 300], 100
+    # What the last text repeats lies across the place where long texts are split over tasks.
+    long = " ".join(map(str, range(2000)))
+    texts, length = [*_texts(2, 30), "ab" * 300, long, f"({long[4000:4250]})"], 100
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     expected = set()
