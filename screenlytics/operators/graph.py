@@ -9,6 +9,7 @@ convergence checks return one number to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,43 +105,47 @@ def pagerank(
 ) -> DataFrame:
     """Damped random-walk rank of every node with at least one edge.
 
-    Solves s(v) = (1 - d) / N + d * sum over neighbours u of s(u) / deg(u) by
-    power iteration on an undirected edge list (``src``, ``dst``). Stops when
-    the bound on the remaining error, ``d / (1 - d)`` times the last round's
-    total change, is below ``tolerance`` times the smallest possible score
-    ``(1 - d) / N``, so every score is within that relative tolerance (the
-    default is half of a 1e-3 requirement). The total change shrinks by about
-    the damping factor each round. Returns ``node``, ``score``.
+    Solves s(v) = (1 - d) / N + d * sum over neighbours u of s(u) / deg(u) on an
+    undirected edge list (``src``, ``dst``; repeats and directions don't count).
+    Divided by the degrees, the scores solve a symmetric positive system, so
+    conjugate gradients need about a quarter of the rounds of power iteration.
+    Edges are dealt out by node once and kept; a round shuffles one number per
+    edge. Stops when every score is proven to be within the relative
+    ``tolerance``. Returns ``node``, ``score``; the scores sum to 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = undirected(edges)
-    degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    n = degree.count()
-    if n == 0:
-        return degree.select(F.col("src").alias("node"), F.lit(0.0).alias("score")).limit(0)
-    base = (1.0 - damping) / n
-    ranks = degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint()
-    limit = tolerance * base * (1.0 - damping) / damping
-    while True:
-        incoming = (
-            weighted.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") * F.col("w")).alias("flow"))
-        )
-        # the previous score rides along, so the change is read from the saved round
-        updated = (
-            ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                F.col("score").alias("before"),
-                (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score"),
-            )
-            .checkpoint()
-        )
-        change = updated.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-        ranks = updated.select("node", "score")
-        if change is None or change < limit:
-            break
-    return ranks
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pair = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    both = pair.select(F.inline(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))))
+    links = both.repartition(tasks, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nodes = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).cast("double").alias("deg")).checkpoint()
+        n, ends = nodes.agg(F.count(F.lit(1)), F.sum("deg")).first()
+        if n == 0:
+            return nodes.select("node", F.lit(0.0).alias("score"))
+        base = (1.0 - damping) / n
+        # Every link starts with an equal share; ``rest`` is what the equations of the scores are still off by.
+        state = nodes.select("node", "deg", F.lit(1.0 / ends).alias("share"), (F.lit(base) - (1.0 - damping) / ends * F.col("deg")).alias("rest"))
+        state = state.withColumn("step", F.col("rest") / F.col("deg"))
+        size = F.sum(F.col("rest") * F.col("rest") / F.col("deg"))
+        before = state.agg(size).first()[0]
+        while True:
+            sent = links.join(state.select(F.col("node").alias("src"), "step"), "src")
+            flow = sent.groupBy(F.col("dst").alias("node")).agg(F.sum("step").alias("flow"))
+            moved = state.join(flow, "node").withColumn("turn", F.col("deg") * F.col("step") - damping * F.col("flow")).drop("flow").checkpoint()
+            along = moved.agg(F.sum(F.col("step") * F.col("turn"))).first()[0]
+            length = before / along if along else 0.0
+            state = moved.select("node", "deg", "step", (F.col("share") + length * F.col("step")).alias("share"), (F.col("rest") - length * F.col("turn")).alias("rest"))
+            # Where |rest| <= w * (base + deg / ends), a score is off by at most w * (score + deg / ends / (1 - damping)).
+            even = F.col("deg") / ends
+            after, worst, ratio, least, total = state.agg(
+                size, F.max(F.abs("rest") / (base + even)), F.max(1.0 / ends / F.col("share")), F.min("share"), F.sum(F.col("deg") * F.col("share"))
+            ).first()
+            # Half the tolerance is left for making the scores sum to 1.
+            if least > 0 and worst * (1.0 + ratio / (1.0 - damping)) <= tolerance / 2:
+                return state.select("node", (F.col("deg") * F.col("share") / total).alias("score"))
+            state = state.withColumn("step", F.col("rest") / F.col("deg") + after / before * F.col("step"))
+            before = after
+    finally:
+        links.unpersist()

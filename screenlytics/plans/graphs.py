@@ -17,6 +17,7 @@ from screenlytics.catalog import Catalog
 from screenlytics.functions.columns import list_elements
 from screenlytics.operators.graph import bfs_hops, connected_components, pagerank
 from screenlytics.operators.pairs import group_stars
+from screenlytics.session import checkpoint_dir
 from screenlytics.plans.relations import CAST_CATEGORIES
 
 # The person whose distances are reported by default: the most credited one.
@@ -52,17 +53,23 @@ def costar_distance(cat: Catalog, source: str = DEFAULT_SOURCE) -> DataFrame:
     return hops.select(F.col("node").alias("nconst"), F.col("hops").cast("int").alias("hops"))
 
 
-def costar_edges(cat: Catalog) -> DataFrame:
-    """Distinct co-performer pairs (src < dst), one per pair however many titles they share."""
-    members = cast_members(cat)
-    a = members.select("tconst", F.col("nconst").alias("src"))
-    b = members.select("tconst", F.col("nconst").alias("dst"))
-    return a.join(b, "tconst").where(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+def costar_edges(members: DataFrame) -> DataFrame:
+    """A pair (src < dst) of the (tconst, node) rows for every title that two nodes share."""
+    a = members.select("tconst", F.col("node").alias("src"))
+    b = members.select("tconst", F.col("node").alias("dst"))
+    return a.join(b, "tconst").where(F.col("src") < F.col("dst")).select("src", "dst")
 
 
 def costar_pagerank(cat: Catalog, damping: float = 0.85) -> DataFrame:
-    """Damped random-walk centrality of every performer with at least one co-performer."""
-    return pagerank(costar_edges(cat), damping=damping).select(F.col("node").alias("nconst"), "score")
+    """Damped random-walk centrality of every performer with at least one co-performer.
+
+    Performers are numbered first: there are several times more pairs than credits, and numbers are shorter than ids.
+    """
+    checkpoint_dir(cat.principals.sparkSession)
+    members = cast_members(cat)
+    numbers = members.select("nconst").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    scores = pagerank(costar_edges(members.join(numbers, "nconst").select("tconst", "node")), damping=damping)
+    return scores.join(numbers, "node").select("nconst", "score")
 
 
 def director_writer_reach(cat: Catalog) -> DataFrame:

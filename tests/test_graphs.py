@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from screenlytics.catalog import load_catalog
+from screenlytics.operators.graph import pagerank
 from screenlytics.plans import graphs
 
 
@@ -95,3 +96,21 @@ def test_director_writer_reach(catalog):
             adj[a] |= set(ids) - {a}
     got = {r["nconst"]: (r["component"], r["size"]) for r in graphs.director_writer_reach(catalog).collect()}
     assert got == _components(nodes, adj)
+
+
+def test_ranks_of_a_hub_and_its_chain_take_few_rounds(spark, monkeypatch):
+    links = [(0, i) for i in range(1, 200)] + [(i, i + 1) for i in range(199, 260)] + [(1, 0), (5, 5)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    frame, rounds = type(edges), []
+    save = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: rounds.append(1) or save(df, *args))
+    scores = {r["node"]: r["score"] for r in pagerank(edges).collect()}
+    neighbours = collections.defaultdict(set)
+    for a, b in links:
+        if a != b:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    for node, score in scores.items():
+        assert score == pytest.approx(0.15 / 261 + 0.85 * sum(scores[u] / len(neighbours[u]) for u in neighbours[node]), rel=1e-3)
+    assert len(scores) == 261 and sum(scores.values()) == pytest.approx(1)
+    assert len(rounds) < 40
