@@ -116,7 +116,8 @@ def tsv_round_trip(spark: SparkSession, source_dir: str, out_dir: str, tables=CA
     """Write each table as tab-separated text, read it back, and count differences.
 
     ``mismatched`` counts rows of either side without an equal partner on the
-    other, matching as multisets (``exceptAll`` both ways).
+    other, matching as multisets. Equal rows of both sides are grouped, so each
+    row is shuffled once and the three counts come from one pass.
     """
     cat = load_catalog(spark, source_dir, tables)
     present = [name for name in tables if name in cat]
@@ -126,10 +127,9 @@ def tsv_round_trip(spark: SparkSession, source_dir: str, out_dir: str, tables=CA
         original = cat[name]
         path = f"{out_dir}/{name}.tsv"
         back = read_written_tsv(spark, path, SCHEMAS[name])
-        merged = named_counts(
-            rows_in=original.agg(F.count(F.lit(1))),
-            rows_out=back.agg(F.count(F.lit(1))),
-            mismatched=original.exceptAll(back).unionByName(back.exceptAll(original)).agg(F.count(F.lit(1))),
-        )
-        frames.append(merged.select(F.lit(name).alias("table_name"), "rows_in", "rows_out", "mismatched"))
+        sides = original.withColumn("__side", F.lit(1)).unionByName(back.withColumn("__side", F.lit(-1)))
+        rows = sides.groupBy(*original.columns).agg(F.count_if(F.col("__side") == 1).alias("__in"), F.count_if(F.col("__side") == -1).alias("__out"))
+        counts = {"rows_in": F.sum("__in"), "rows_out": F.sum("__out"), "mismatched": F.sum(F.abs(F.col("__in") - F.col("__out")))}
+        merged = rows.agg(*(F.coalesce(n, F.lit(0)).alias(count) for count, n in counts.items()))
+        frames.append(merged.select(F.lit(name).alias("table_name"), *counts))
     return _union(frames)

@@ -165,3 +165,10 @@ def test_ingest_from_source_text_dumps(spark, sf0001, tmp_path):
         assert result[name]["rows_read"] == result[name]["rows_written"] == expected[name].count()
         assert typed[name].exceptAll(expected[name]).count() == 0
         assert expected[name].exceptAll(typed[name]).count() == 0
+
+
+def test_round_trip_shuffles_each_table_once(spark, sf0001, tmp_path):
+    counts = tsv_round_trip(spark, sf0001, str(tmp_path / "once"), tables=("ratings",))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    [(_, rows_in, rows_out, mismatched)] = counts.collect()
+    assert rows_in == rows_out > 0 and mismatched == 0
