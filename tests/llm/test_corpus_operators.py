@@ -138,6 +138,7 @@ def test_contamination_matches_all_windows(spark, tmp_path):
         expected.add((n, len(w), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit) and 20 * len(hit) >= len(w)))
     found = contamination(_frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"), str(tmp_path))
     assert {tuple(r) for r in found.collect()} == expected
+    assert [folder.name for folder in tmp_path.iterdir()] == ["found"], "the index is larger than the corpus"
 
 
 def test_all_documents_are_clean_without_a_benchmark(spark, tmp_path):
