@@ -96,3 +96,26 @@ def test_sessions_split_just_over_seven_days(spark):
     times = [start, start + dt.timedelta(days=7), start + dt.timedelta(days=14, microseconds=1)]
     cat = make_catalog(spark, rating_snapshots=[("t1", 7.0, 1, t, t) for t in times])
     assert [r[3] for r in rows_of(feed.observation_sessions(cat))] == [2, 1]
+
+
+def test_quarantine_moves_only_rows_with_repeated_keys(spark, tmp_path):
+    ratings = [(f"t{i}", 5.0, i) for i in range(50)] + [("t1", 6.0, 1), ("t1", 4.0, 1), ("t2", 5.0, 2), ("t3", 0.5, 1), (None, 5.0, 1)]
+    cat = make_catalog(spark, ratings=ratings)
+    quality._distinct_rows(cat["ratings"]).write.parquet(f"{tmp_path}/groups")
+    groups = spark.read.parquet(f"{tmp_path}/groups")
+    quality.repeated_keys(groups, "ratings").write.parquet(f"{tmp_path}/repeated")
+    repeated = spark.read.parquet(f"{tmp_path}/repeated")
+    assert rows_of(repeated) == [("t1",), ("t3",)]
+    clean, rejected = quality.quarantine_table(cat["ratings"], "ratings", groups, repeated)
+    assert rows_of(clean) == sorted([(f"t{i}", 5.0, i) for i in range(50) if i != 1] + [("t1", 4.0, 1)], key=repr)
+    assert set(rows_of(rejected, "tconst", "averageRating", "rule", "copies")) == {
+        (None, 5.0, "null_key", 1),
+        ("t1", 5.0, "repeated_key", 1),
+        ("t1", 6.0, "repeated_key", 1),
+        ("t2", 5.0, "repeated_row", 1),
+        ("t3", 0.5, "rating_out_of_range", 1),
+    }
+    assert rejected.count() == 5
+    plan = clean.select("*")._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange hashpartitioning")[1:]
+    assert len(shuffled) == 1 and "LeftSemi" in shuffled[0]
