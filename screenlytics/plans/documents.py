@@ -22,7 +22,8 @@ DOCUMENT_SCHEMA = (
 def _named_people(cat: Catalog) -> DataFrame:
     """Per title: directors, writers and credits, in order and with names.
 
-    Everyone a title refers to goes through one join with people and one grouping by title.
+    Everyone a title refers to goes through one join with people and one grouping by title. Rows are dealt to their titles before they
+    are collected: the lists that could be begun earlier are short, and take more room than their rows.
     """
     nothing = F.lit(None).cast("string")
     credits = cat.principals.select("tconst", F.lit("credits").alias("list"), "ordering", "nconst", "category", "characters")
@@ -34,7 +35,7 @@ def _named_people(cat: Catalog) -> DataFrame:
     entry = F.struct("ordering", "nconst", "name", "category", "characters")
     lists = {role: F.sort_array(F.collect_set(F.when(F.col("list") == role, entry))) for role in ("directors", "writers", "credits")}
     person = lambda x: F.struct(x["nconst"].alias("nconst"), x["name"].alias("name"))
-    return named.groupBy("tconst").agg(*(entries.alias(role) for role, entries in lists.items())).select(
+    return named.repartition("tconst").groupBy("tconst").agg(*(entries.alias(role) for role, entries in lists.items())).select(
         "tconst", F.transform("directors", person).alias("directors"), F.transform("writers", person).alias("writers"), "credits"
     )
 
@@ -45,7 +46,8 @@ def title_documents(cat: Catalog) -> DataFrame:
     Lists keep the stored order and are empty where there is nothing to list. Names and series titles are null where the id is unknown.
     """
     entry = F.struct("ordering", "title", "region", "language")
-    alternatives = cat.akas.groupBy(F.col("titleId").alias("tconst")).agg(F.sort_array(F.collect_set(entry)).alias("alternativeTitles"))
+    akas = cat.akas.select(F.col("titleId").alias("tconst"), "ordering", "title", "region", "language").repartition("tconst")
+    alternatives = akas.groupBy("tconst").agg(F.sort_array(F.collect_set(entry)).alias("alternativeTitles"))
     ratings = cat.ratings.select("tconst", rating_1dp("averageRating").alias("averageRating"), "numVotes")
     series = cat.titles.select(F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("seriesTitle"))
     episodes = cat.episodes.join(series, "parentTconst", "left").select("tconst", "seriesTitle", "seasonNumber", "episodeNumber")

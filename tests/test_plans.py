@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from screenlytics.catalog import load_catalog
-from screenlytics.plans import batch, titles
+from screenlytics.plans import batch, documents, titles
 from screenlytics.plans.ingest import ingest_catalog
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -85,3 +87,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_title_documents_collect_lists_after_the_shuffle(spark, sf0001):
+    plan = physical_plan(documents.title_documents(load_catalog(spark, sf0001)))
+    assert "partial_collect_set" in plan
+    assert not re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*partial_collect_set", plan)
