@@ -65,3 +65,18 @@ def test_a_missing_table_keeps_its_rows(spark, tmp_path):
     stored.merge(make_catalog(spark, **OLD), "january")
     stored.merge(Catalog({"ratings": make_catalog(spark, **NEW).ratings}), "february")
     assert stored.read().akas.count() == 3 and stored.read().ratings.where("tconst = 'tt5'").count() == 1
+
+
+def test_only_changed_rows_are_moved_to_find_their_columns(spark, tmp_path):
+    old, new = make_catalog(spark, **OLD).ratings, make_catalog(spark, **NEW).ratings
+    differing = releases.differing_keys(old, new, ("tconst",))
+    differing.write.parquet(f"{tmp_path}/differing")
+    differing = spark.read.parquet(f"{tmp_path}/differing")
+    differing.where("old is not null and new is not null").write.parquet(f"{tmp_path}/changed")
+    changed = spark.read.parquet(f"{tmp_path}/changed")
+    found = releases.table_changes(old, new, ("tconst",), differing, changed)
+    assert {(*r[:2], tuple(r[2])) for r in found.collect()} == {(id_, change, columns) for table, id_, _, change, columns in CHANGES if table == "ratings"}
+    # Whole rows are shuffled only once those that did not change are gone.
+    plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    moved = [part for part in plan.split("Exchange hashpartitioning")[1:] if "ExistingRDD" in part]
+    assert moved and all("LeftSemi" in part for part in moved)
