@@ -146,3 +146,14 @@ def test_similar_sets_match_all_pairs(spark, percent):
         if a < b and min(len(x), len(y)) > 1 and 100 * len(x & y) >= percent * len(x | y)
     }
     assert len(found) == len(expected) > 10 and {tuple(r) for r in found} == expected
+
+
+def test_similar_sets_deal_rows_by_number(spark, monkeypatch):
+    """A task gets few rows however small they are, so its memory doesn't grow with the table."""
+    monkeypatch.setattr("screenlytics.operators.similar_sets.ROWS_PER_TASK", 200, raising=False)
+    frames, kept = type(spark.range(1)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    sets = spark.range(1000).select("id", F.explode(F.array(F.lit(-1), "id", F.col("id") + 1, F.col("id") + 2)).alias("m"))
+    assert similar_sets(sets, "id", "m", 60).count() == 999
+    assert max(r["count"] for r in kept[0].groupBy(F.spark_partition_id()).count().collect()) < 600
