@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from screenlytics.llm import quality
+from screenlytics.llm import quality, repeated_text
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.contamination import contamination
 from screenlytics.llm.near_duplicates import near_duplicate_groups
@@ -105,6 +105,13 @@ def test_repeated_runs_of_words_match_all_windows(spark, tmp_path):
     assert {r.doc_id: r.kept_sha256 for r in found} == expected
 
 
+def test_repeats_are_compared_in_shares(spark, tmp_path, monkeypatch):
+    places, runs = [], repeated_text._runs
+    monkeypatch.setattr(repeated_text, "_runs", lambda starts: places.append(starts.count()) or runs(starts))
+    remove_repeats(_frame(spark, _texts(2)), str(tmp_path), 300, batches=4)
+    assert len(places) == 4 and max(places) < 0.6 * sum(places)
+
+
 def test_the_pipeline_takes_out_passages_of_51_short_words(spark):
     words = [f"w{i}" for i in range(51)]
     texts = [" ".join(["one", *words, "two"]), " ".join(["four", *words, "three"]), " ".join(["five", *words[1:], "six"])]
