@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from screenlytics.llm import quality, repeated_text
+from screenlytics.llm import jobs, quality, repeated_text
 from screenlytics.llm.components import connected_components
 from screenlytics.llm.contamination import contamination
 from screenlytics.llm.near_duplicates import near_duplicate_groups
@@ -127,6 +127,13 @@ def test_repeats_leave_other_columns_and_unchanged_texts(spark, tmp_path):
     assert sorted(found.select("doc_id", "kept_text", "others.n_bytes").collect()) == [(1, "bcd", "x"), (2, None, None), (3, "", "y"), (4, "short", "z")]
 
 
+def test_repeated_passages_come_with_the_text_that_is_left(spark, tmp_path):
+    passage = " ".join(map(str, range(200)))
+    _frame(spark, [f"one {passage}", f"two {passage}", "three"]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_bytes, r.text) for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert found == {0: (len(passage) + 4, "one"), 1: (len(passage) + 4, "two"), 2: (5, "three")}
+
+
 def test_contamination_matches_all_windows(spark, tmp_path):
     texts = [*_texts(3), "A short-item, HERE", "É short item here"]
     items = [(1, texts[12]), (2, "short ITEM here"), (10, " ".join((texts[20] or "").split()[:20])), (3, None), (4, "--"), (1, texts[12])]
